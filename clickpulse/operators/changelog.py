@@ -25,18 +25,26 @@ from clickpulse.operators.arrival import Running, running_totals
 COUNTED_TYPES = [PRODUCT_VIEW, ADD_TO_CART, PURCHASE]
 
 
-def first_copies(rows: DataFrame, first_seen: DataFrame | None = None) -> DataFrame:
+FIRST_COPY_KEYS = ["product_id", "event_type", "event_id"]
+
+
+def countable() -> "F.Column":
+    """Rows whose event id can count towards a distinct per-type count."""
+    return F.col("event_id").isNotNull() & F.col("event_type").isin(*COUNTED_TYPES)
+
+
+def first_copies(rows: DataFrame, new_keys: DataFrame | None = None) -> DataFrame:
     """Add ``_first``: the row is the earliest copy of its (product_id, event_type, event_id).
 
     Only rows of the three counted types with an event id can count.  When
-    ``first_seen`` (product_id, event_type, event_id) lists ids already counted
-    earlier, their copies never count again.
+    ``new_keys`` is given (a micro-batch of a stream, with the keys that stream
+    deduplication saw for the first time), only those keys can count here;
+    copies of ids counted in earlier batches never count again.
     """
-    countable = F.col("event_id").isNotNull() & F.col("event_type").isin(*COUNTED_TYPES)
-    keys = ["product_id", "event_type", "event_id"]
-    firsts = (rows.where(countable).groupBy(*keys).agg(F.min("seq").alias("_first_seq")))
-    if first_seen is not None:
-        firsts = firsts.join(first_seen.select(*keys).distinct(), on=keys, how="left_anti")
+    keys = FIRST_COPY_KEYS
+    firsts = rows.where(countable()).groupBy(*keys).agg(F.min("seq").alias("_first_seq"))
+    if new_keys is not None:
+        firsts = firsts.join(new_keys.select(*keys), on=keys, how="left_semi")
     flagged = rows.join(firsts, on=keys, how="left")
     return flagged.withColumn("_first", F.coalesce(F.col("seq") == F.col("_first_seq"), F.lit(False))).drop("_first_seq")
 
@@ -53,13 +61,17 @@ def product_specs() -> list[Running]:
     ]
 
 
-def product_versions(events: DataFrame, first_seen: DataFrame | None = None,
+def product_versions(events: DataFrame, new_keys: DataFrame | None = None,
                      initial: DataFrame | None = None, **block_options) -> DataFrame:
-    """Every row of a product-naming event with the product's running rollup after it, plus ``_changed``."""
+    """Every row of a product-naming event with the product's running rollup after it, plus ``_changed``.
+
+    ``new_keys`` and ``initial`` continue a stream: first-seen id keys of this
+    micro-batch and each product's running values after earlier batches.
+    """
     rows = (events.where(F.col("product_id").isNotNull())
             .select("seq", "product_id", "event_type", "event_id", "product_name", "product_category",
                     purchase_amount().alias("_amount"), to_millis("event_timestamp").alias("_t")))
-    rows = first_copies(rows, first_seen)
+    rows = first_copies(rows, new_keys)
     return running_totals(rows, ["product_id"], product_specs(), initial=initial, **block_options)
 
 

@@ -125,7 +125,7 @@ SELECT seq, event_type, len(v) = 0 AS valid, v AS violations FROM (
     CASE WHEN event_type IN ('add_to_cart', 'purchase') AND quantity IS NULL THEN 'missing:quantity' END,
     CASE WHEN event_type = 'purchase' AND total_amount IS NULL THEN 'missing:total_amount' END,
     CASE WHEN event_type = 'purchase' AND order_id IS NULL THEN 'missing:order_id' END
-  ], x -> x IS NOT NULL)) AS v
+  ], lambda x: x IS NOT NULL)) AS v
   FROM raw_events)
 """
 
@@ -145,7 +145,7 @@ WHERE event_type = 'purchase'
 
 DUPLICATE_EVENT_REPORT_SQL = """
 SELECT event_id, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq,
-       arg_min(event_type, seq) AS event_type, count(DISTINCT event_type) AS distinct_types
+       arg_min_null(event_type, seq) AS event_type, count(DISTINCT event_type) AS distinct_types
 FROM raw_events WHERE event_id IS NOT NULL
 GROUP BY event_id HAVING count(*) >= 2
 """
@@ -159,7 +159,7 @@ GROUP BY session_id HAVING count(DISTINCT user_id) >= 2
 """
 
 EVENT_MIX_BY_DAY_SQL = """
-SELECT CAST(to_timestamp(floor(epoch_ms(event_timestamp) / 86400000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS event_date,
+SELECT CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS event_date,
        event_type, count(*) AS events, count(DISTINCT event_id) AS distinct_events, count(DISTINCT user_id) AS users
 FROM raw_events GROUP BY 1, 2
 """

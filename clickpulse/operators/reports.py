@@ -34,6 +34,10 @@ TOP_N = 10
 NULL_TEXT = "null"
 
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
 def in_range(start, end, column: str = "update_time"):
     """update_time BETWEEN start AND end, both inclusive; compares the bare column so it reaches the scan."""
     return F.col(column).between(ts_literal(start), ts_literal(end))
