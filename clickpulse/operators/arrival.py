@@ -11,12 +11,13 @@ one task.
 Instead the seq axis is cut into contiguous blocks of bounded size:
 
 1. a window partitioned by (key, block) gives each row its running value
-   inside its block, the value before it, and the block's total;
-2. one row per (key, block) carries the block totals; a window over blocks
-   partitioned by key turns them into the exclusive prefix of earlier blocks
-   (a key has at most ``max_blocks`` such rows);
-3. the prefix is joined back on (key, block) and combined with the in-block
-   values.
+   inside its block and the value just before it -- the one full shuffle;
+2. an aggregate by (key, block), combined map-side, gives the block totals;
+   a window over blocks partitioned by key turns them into the exclusive
+   prefix of earlier blocks (a key has at most ``max_blocks`` such rows);
+3. the prefix is joined back on (key, block) -- the rows are already
+   clustered that way, so only the small prefix side moves -- and combined
+   with the in-block values.
 
 Every aggregate used here is associative (max, min, count, sum with a
 non-NULL counter), so the result equals a sequential scan.  Keys are compared
@@ -121,18 +122,20 @@ def running_totals(rows: DataFrame, keys: list[str], specs: list[Running], order
     w = Window.partitionBy(*gk, "_b").orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    win_cols = [F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cnt")]
+    win_cols = [F.row_number().over(w).alias("_rn")]
     for name, kind in carried:
         x = F.col(f"_x_{name}")
         win_cols += [_agg(kind, x).over(upto).alias(f"_u_{name}"),
-                     _agg(kind, x).over(before).alias(f"_p_{name}"),
-                     _agg(kind, x).over(whole).alias(f"_t_{name}")]
+                     _agg(kind, x).over(before).alias(f"_p_{name}")]
+    # the only full shuffle: rows clustered by (key, block) and sorted by seq inside each block
     windowed = prepared.select(*gk, *keys, order, *carry, "_b", *win_cols)
 
-    # exclusive prefix over earlier blocks of the same key
+    # block totals combine map-side, so only one small row per (key, block) and task is shuffled
+    totals = prepared.groupBy(*gk, "_b").agg(
+        F.count(F.lit(1)).alias("_cnt"), *[_agg(kind, F.col(f"_x_{name}")).alias(f"_t_{name}") for name, kind in carried])
+    # exclusive prefix over earlier blocks of the same key (at most max_blocks rows per key)
     wb = Window.partitionBy(*gk).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = windowed.where(F.col("_rn") == 1).select(
+    blocks = totals.select(
         *gk, "_b", F.sum("_cnt").over(wb).alias("_pre_rows"),
         *[_agg(kind, F.col(f"_t_{name}")).over(wb).alias(f"_pre_{name}") for name, kind in carried])
     has_init = F.lit(False)
