@@ -36,15 +36,27 @@ def countable() -> "F.Column":
 def first_copies(rows: DataFrame, new_keys: DataFrame | None = None) -> DataFrame:
     """Add ``_first``: the row is the earliest copy of its (product_id, event_type, event_id).
 
-    Only rows of the three counted types with an event id can count.  When
-    ``new_keys`` is given (a micro-batch of a stream, with the keys that stream
-    deduplication saw for the first time), only those keys can count here;
-    copies of ids counted in earlier batches never count again.
+    Only rows of the three counted types with an event id can count.  An id
+    that occurs once is its own first copy, so only repeated ids (a few
+    percent of events) are looked up: their smallest seq, an aggregate with
+    map-side combine, is joined back.  The joined side is small enough for AQE
+    to broadcast it at run time when it fits, and a hot repeated id is split
+    by AQE's skew-join handling otherwise.
+
+    When ``new_keys`` is given (a micro-batch of a stream, with the keys that
+    stream deduplication saw for the first time), only those keys can count
+    here; copies of ids counted in earlier batches never count again.
     """
     keys = FIRST_COPY_KEYS
+    if new_keys is None:
+        repeated = (rows.where(countable()).groupBy(*keys)
+                        .agg(F.min("seq").alias("_first_seq"), F.count(F.lit(1)).alias("_copies"))
+                        .where(F.col("_copies") > 1).drop("_copies"))
+        flagged = rows.join(repeated, on=keys, how="left")
+        first = countable() & F.coalesce(F.col("seq") == F.col("_first_seq"), F.lit(True))
+        return flagged.withColumn("_first", F.coalesce(first, F.lit(False))).drop("_first_seq")
     firsts = rows.where(countable()).groupBy(*keys).agg(F.min("seq").alias("_first_seq"))
-    if new_keys is not None:
-        firsts = firsts.join(new_keys.select(*keys), on=keys, how="left_semi")
+    firsts = firsts.join(new_keys.select(*keys), on=keys, how="left_semi")
     flagged = rows.join(firsts, on=keys, how="left")
     return flagged.withColumn("_first", F.coalesce(F.col("seq") == F.col("_first_seq"), F.lit(False))).drop("_first_seq")
 

@@ -75,11 +75,14 @@ def upsert_versions(spark: SparkSession, batch: DataFrame, table_root: str, keys
 
 def validate_job(spark: SparkSession, events: DataFrame, clean_root: str, quarantine_root: str) -> DataFrame:
     """Write valid events to the clean table and invalid ones, with violations, to quarantine."""
-    checked = quality.validate(events)
-    version = max(store.next_version(spark, clean_root), store.next_version(spark, quarantine_root))
-    clean = write_table(checked.where("valid").select(*events.columns), clean_root, spark, version=version)
-    bad = write_table(checked.where(~F.col("valid")).select(*events.columns, "violations"),
-                      quarantine_root, spark, version=version)
+    checked = quality.validate(events).persist()
+    try:
+        version = max(store.next_version(spark, clean_root), store.next_version(spark, quarantine_root))
+        clean = write_table(checked.where("valid").select(*events.columns), clean_root, spark, version=version)
+        bad = write_table(checked.where(~F.col("valid")).select(*events.columns, "violations"),
+                          quarantine_root, spark, version=version)
+    finally:
+        checked.unpersist()
     return (clean.select("seq", "event_type", F.lit(True).alias("valid"),
                          F.array().cast("array<string>").alias("violations"))
             .unionByName(bad.select("seq", "event_type", F.lit(False).alias("valid"), "violations")))
