@@ -31,3 +31,8 @@ def purchase_amount() -> Column:
     amount-less purchase, and counts a re-sent purchase again.
     """
     return when_type(PURCHASE, F.col("total_amount"), F.lit(0.0))
+
+
+def names_product() -> Column:
+    """Events that name a product, whatever their type (the product rollup's input filter)."""
+    return F.col("product_id").isNotNull()

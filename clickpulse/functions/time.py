@@ -67,6 +67,11 @@ def epoch_millis(ts: Column | str) -> Column:
     return F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def from_epoch_millis(ms: Column | str) -> Column:
+    """Epoch milliseconds back to a timestamp."""
+    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
+
+
 def minute_floor(ts: Column | str) -> Column:
     """Floor a timestamp to its minute: FLOOR(ms / 60000) * 60000, back as a timestamp."""
     ms = epoch_millis(ts)

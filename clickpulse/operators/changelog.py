@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickpulse import schemas
 from clickpulse.functions.events import (ADD_TO_CART, PAGE_VIEW, PRODUCT_VIEW, PURCHASE,
-                                         is_type, purchase_amount)
+                                         is_type, names_product, purchase_amount)
 from clickpulse.functions.time import to_millis
 from clickpulse.operators.arrival import Running, running_totals
 
@@ -80,7 +80,7 @@ def product_versions(events: DataFrame, new_keys: DataFrame | None = None,
     ``new_keys`` and ``initial`` continue a stream: first-seen id keys of this
     micro-batch and each product's running values after earlier batches.
     """
-    rows = (events.where(F.col("product_id").isNotNull())
+    rows = (events.where(names_product())
             .select("seq", "product_id", "event_type", "event_id", "product_name", "product_category",
                     purchase_amount().alias("_amount"), to_millis("event_timestamp").alias("_t")))
     rows = first_copies(rows, new_keys)

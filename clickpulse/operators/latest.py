@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from clickpulse import schemas
 
 
-def latest_by_key(versions: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
+def latest_by_key(versions: DataFrame, keys: list[str], order: str = "seq", drop_null_keys: bool = True) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value, all columns unchanged.
 
-    Rows whose key is NULL are left out.
+    Rows whose key is NULL are left out, unless ``drop_null_keys`` is False,
+    in which case NULL is a key value of its own.
     """
     others = [c for c in versions.columns if c not in keys]
     keyed = versions
-    for k in keys:
+    for k in (keys if drop_null_keys else []):
         keyed = keyed.where(F.col(k).isNotNull())
     return (keyed.groupBy(*keys)
             .agg(F.max_by(F.struct(*others), order).alias("_r"))
@@ -39,14 +40,15 @@ def latest_session_versions(updates: DataFrame) -> DataFrame:
     return latest_by_key(updates, ["session_id"]).select("session_id", "seq", *schemas.SESSION_COLUMNS[1:])
 
 
-def upsert(current: DataFrame | None, batch: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
+def upsert(current: DataFrame | None, batch: DataFrame, keys: list[str], order: str = "seq",
+           drop_null_keys: bool = True) -> DataFrame:
     """Merge a batch of versions into a keyed table, keeping the greater ``order`` per key.
 
     Re-applying the same batch changes nothing, and any split of a log into
     batches gives the same table as taking the latest of the whole log.
     """
     merged = batch if current is None else current.unionByName(batch.select(*current.columns))
-    return latest_by_key(merged, keys, order).select(*(current.columns if current is not None else batch.columns))
+    return latest_by_key(merged, keys, order, drop_null_keys).select(*(current.columns if current is not None else batch.columns))
 
 
 LATEST_PRODUCT_VERSIONS_SQL = """

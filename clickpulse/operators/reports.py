@@ -43,6 +43,16 @@ def in_range(start, end, column: str = "update_time"):
     return F.col(column).between(ts_literal(start), ts_literal(end))
 
 
+def in_range_partitioned(start, end, column: str = "update_time", date_column: str = "date"):
+    """The range filter plus a predicate on the table's UTC date partitions.
+
+    On a serving table partitioned by the date of its time column, the date
+    predicate lets Spark skip whole partition folders before the row filter.
+    """
+    first, last = utc(start).date(), utc(end).date()
+    return in_range(start, end, column) & F.col(date_column).between(F.lit(first), F.lit(last))
+
+
 def day_range(first_date: dt.date | str, last_date: dt.date | str) -> tuple[dt.datetime, dt.datetime]:
     """Widen two calendar dates to 00:00:00.000 of the first and 23:59:59.999 of the last (UTC)."""
     if isinstance(first_date, str):
@@ -148,8 +158,14 @@ def performance(versions: DataFrame) -> DataFrame:
             .orderBy(F.desc("revenue"), "product_name", "product_category"))
 
 
-def product_performance(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return performance(latest_in_range(updates, start, end))
+def _cap(df: DataFrame, limit: int | None) -> DataFrame:
+    """An optional row cap after the sort, as a server applying a default LIMIT would."""
+    return df if limit is None else df.limit(limit)
+
+
+def product_performance(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
+                        limit: int | None = None) -> DataFrame:
+    return _cap(performance(latest_in_range(updates, start, end)), limit)
 
 
 def product_performance_history(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -185,8 +201,8 @@ def trend(versions: DataFrame) -> DataFrame:
             .orderBy("time_bucket"))
 
 
-def revenue_trend(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return trend(latest_in_range(updates, start, end))
+def revenue_trend(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END, limit: int | None = None) -> DataFrame:
+    return _cap(trend(latest_in_range(updates, start, end)), limit)
 
 
 def revenue_trend_history(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -208,33 +224,36 @@ def by_category(versions: DataFrame) -> DataFrame:
             .orderBy(F.desc("revenue"), "product_category"))
 
 
-def revenue_by_category(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return by_category(latest_in_range(updates, start, end))
+def revenue_by_category(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
+                        limit: int | None = None) -> DataFrame:
+    return _cap(by_category(latest_in_range(updates, start, end)), limit)
 
 
 def revenue_by_category_history(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return by_category(history_in_range(updates, start, end))
 
 
-def revenue_totals(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def revenue_totals(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END, limit: int | None = None) -> DataFrame:
     """Totals shown in the chart titles: the sums of the trend rows and of the category rows.
 
     The two small results are tagged and summed in one aggregate (no join).
+    With ``limit`` the totals cover only the capped rows, as the served charts do.
     """
-    trend_rows = revenue_trend(updates, start, end).select(F.lit("trend").alias("chart"), "revenue")
-    category_rows = revenue_by_category(updates, start, end).select(F.lit("category").alias("chart"), "revenue")
+    trend_rows = revenue_trend(updates, start, end, limit).select(F.lit("trend").alias("chart"), "revenue")
+    category_rows = revenue_by_category(updates, start, end, limit).select(F.lit("category").alias("chart"), "revenue")
     both = trend_rows.unionByName(category_rows)
     return both.agg(
         F.coalesce(F.sum(F.when(F.col("chart") == "trend", F.col("revenue"))), F.lit(0.0)).alias("trend_total"),
         F.coalesce(F.sum(F.when(F.col("chart") == "category", F.col("revenue"))), F.lit(0.0)).alias("category_total"))
 
 
-def category_revenue_share(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def category_revenue_share(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
+                           limit: int | None = None) -> DataFrame:
     """Each category's percentage of revenue in range; NULL shares when the total is 0.
 
     The window runs over the per-category result only (one row per category).
     """
-    cats = revenue_by_category(updates, start, end)
+    cats = revenue_by_category(updates, start, end, limit)
     total = F.sum("revenue").over(Window.partitionBy())
     return (cats.withColumn("share_pct", F.try_divide(F.col("revenue"), F.when(total != 0, total)) * F.lit(100.0))
                 .orderBy(F.desc("revenue"), "product_category"))

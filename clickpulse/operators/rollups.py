@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse import schemas
 from clickpulse.functions.events import (ADD_TO_CART, PAGE_VIEW, PRODUCT_VIEW, PURCHASE,
-                                         is_type, purchase_amount)
+                                         is_type, names_product, purchase_amount)
 from clickpulse.functions.time import minute_floor, plus_one_minute, to_millis
 
 # Sketch size of the approximate distinct count: 2^14 buckets, about 0.8% relative error.
@@ -65,7 +65,7 @@ def product_analytics(events: DataFrame) -> DataFrame:
     it is shuffled, and no row is replicated (three COUNT DISTINCTs would
     otherwise expand each row four times).
     """
-    per_event = (events.where(F.col("product_id").isNotNull())
+    per_event = (events.where(names_product())
                  .select("product_id", "event_type", "event_id", "product_name", "product_category",
                          purchase_amount().alias("amount"), to_millis("event_timestamp").alias("t"))
                  .groupBy("product_id", "event_type", "event_id")

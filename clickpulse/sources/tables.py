@@ -59,3 +59,34 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(table_path(data_dir, name) + "*")
+
+
+def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of text files with one JSON message per line, as a stream of (seq, payload).
+
+    Files are taken oldest first; ``seq`` is not carried by plain text, so it is
+    NULL here and decoding keeps every message.
+    """
+    use_utc(spark)
+    reader = spark.readStream.format("text").option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    from pyspark.sql import functions as F
+    return reader.load(path).select(F.lit(None).cast("bigint").alias("seq"), F.col("value").alias("payload"))
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """The event topic from its earliest offset as (seq, logged_at, payload).
+
+    ``seq`` is the record's offset within its partition.  Needs Spark's Kafka
+    connector on the classpath.
+    """
+    use_utc(spark)
+    from pyspark.sql import functions as F
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic)
+            .option("startingOffsets", "earliest")
+            .load()
+            .select(F.col("offset").alias("seq"), F.col("timestamp").alias("logged_at"),
+                    F.col("value").cast("string").alias("payload")))

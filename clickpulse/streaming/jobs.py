@@ -61,6 +61,14 @@ def stream_product_changelog(spark: SparkSession, data_dir: str, max_files_per_t
     return q.read_versions(spark, f"{root}/history", schemas.PRODUCT_UPDATES)
 
 
+def stream_session_changelog(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-event session versions streamed into the session history table."""
+    root = job_dir(spark, "stream_session_history")
+    events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
+    _await(q.start_session_changelog(events, f"{root}/history", f"{root}/state", f"{root}/checkpoint"))
+    return q.read_versions(spark, f"{root}/history", schemas.SESSION_UPDATES)
+
+
 def stream_decode_event_log(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The typed event table decoded continuously from the message stream."""
     root = job_dir(spark, "stream_events")

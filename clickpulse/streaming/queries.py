@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse import schemas
 from clickpulse.functions.events import (ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is_type,
-                                         purchase_amount)
+                                         names_product, purchase_amount)
 from clickpulse.functions.time import to_millis
 from clickpulse.operators import changelog, latest, quality, reports, rollups
 from clickpulse.sources import event_log, records, store
@@ -86,7 +86,7 @@ def product_rollup_stream(events: DataFrame) -> DataFrame:
     re-sent purchase adds revenue again.  The two branches are aggregated
     together once.
     """
-    src = events.where(F.col("product_id").isNotNull())
+    src = events.where(names_product())
     firsts = (src.where(changelog.countable())
                  .select("product_id", "event_type", "event_id", "seq")
                  .dropDuplicates(changelog.FIRST_COPY_KEYS)
@@ -204,7 +204,7 @@ def changelog_stream(events: DataFrame) -> DataFrame:
     The marker rows come from streaming deduplication, whose state remembers
     every id already counted, so a micro-batch knows which copies can count.
     """
-    src = events.where(F.col("product_id").isNotNull())
+    src = events.where(names_product())
     cols = ["seq", "event_id", "event_timestamp", "event_type", "product_id", "product_name",
             "product_category", "total_amount"]
     every = src.select(*cols, F.lit(False).alias("_new"))
@@ -220,6 +220,44 @@ def start_product_changelog(events: DataFrame, history_root: str, state_root: st
             .foreachBatch(_changelog_batch(history_root, state_root)).start())
 
 
+def _session_changelog_batch(history_root: str, state_root: str) -> Callable[[DataFrame, int], None]:
+    state_schema = schemas.SESSION_UPDATES
+    group = ["session_id", "user_id"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            state = store.read_version(spark, state_root, state_schema, before=batch_id)
+            initial = state.select(*schemas.SESSION_COLUMNS) if state is not None else None
+            versions = (changelog.session_versions(batch, initial=initial)
+                        .select("seq", *schemas.SESSION_COLUMNS, "_changed").persist())
+            try:
+                store.write_version(versions.where("_changed").drop("_changed"), history_root, batch_id)
+                last = latest.latest_by_key(versions.drop("_changed"), group, drop_null_keys=False)
+                merged = latest.upsert(state, last.select(*state_schema.fieldNames()), group, drop_null_keys=False)
+                store.write_version(merged, state_root, batch_id)
+            finally:
+                versions.unpersist()
+        finally:
+            batch.unpersist()
+    return write
+
+
+def start_session_changelog(events: DataFrame, history_root: str, state_root: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Append one version per event that changes its (session, user) group's running totals.
+
+    Each micro-batch continues from the groups' running totals after the
+    previous batch, kept as a versioned state table keyed by (session_id,
+    user_id) with NULL users as a group of their own.
+    """
+    src = events.where(F.col("session_id").isNotNull()).select(
+        "seq", "session_id", "user_id", "event_type", "event_timestamp", "total_amount")
+    return (_writer(src, checkpoint, trigger).outputMode("append")
+            .foreachBatch(_session_changelog_batch(history_root, state_root)).start())
+
+
 # --- decoding and validation ------------------------------------------------------------------
 
 def start_decode_event_log(log: DataFrame, out_dir: str, checkpoint: str,

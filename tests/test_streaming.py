@@ -82,6 +82,14 @@ def test_product_changelog_stream_equals_batch(spark, sf001, staged):
     assert_same(got, duck_for(sf001).execute(changelog.PRODUCT_CHANGELOG_SQL).df())
 
 
+def test_session_changelog_stream_equals_batch(spark, sf001, staged):
+    def start(stream):
+        return q.start_session_changelog(stream, f"{staged}/history", f"{staged}/state", f"{staged}/ck")
+    two_runs(spark, sf001, staged, "raw_events", start)
+    got = q.read_versions(spark, f"{staged}/history", schemas.SESSION_UPDATES)
+    assert_same(got, duck_for(sf001).execute(changelog.SESSION_CHANGELOG_SQL).df())
+
+
 def test_changelog_batch_rerun_is_idempotent(spark, sf001, staged):
     stage(sf001, "raw_events", f"{staged}/in", range(PARTS))
     events = spark.read.schema(schemas.RAW_EVENTS).parquet(f"{staged}/in")
