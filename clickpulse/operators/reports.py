@@ -294,7 +294,7 @@ def conform_sessions(versions: DataFrame) -> DataFrame:
         _zero("total_spent", "double").alias("total_spent"))
 
 
-# Reference SQL over the product_updates view for the default range.
+# Equivalent SQL over the product_updates view for the default range.
 _RANGE = "update_time BETWEEN TIMESTAMPTZ '2024-01-08 00:00:00.000+00' AND TIMESTAMPTZ '2024-01-14 23:59:59.999+00'"
 _LATEST = "(SELECT * FROM product_updates QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY seq DESC) = 1)"
 

@@ -95,10 +95,8 @@ def history_job(spark: SparkSession, versions: DataFrame, history_root: str) ->
 
 def read_history(spark: SparkSession, history_root: str, schema) -> DataFrame:
     """All committed version folders of a history table together."""
-    paths = [store.version_path(history_root, v) for v in store.committed_versions(spark, history_root)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    df = store.read_all_versions(spark, history_root, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
 
 
 def publish_job(records_df: DataFrame, out_dir: str, value_column: str) -> None:

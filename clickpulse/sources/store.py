@@ -1,18 +1,24 @@
-"""Versioned Parquet tables: each write goes to a new version folder.
-
-A version folder counts only once Spark has committed it (its ``_SUCCESS``
-marker exists), so readers see either the previous complete version or the new
-complete one, never a mix, and a job that failed part-way leaves nothing
-visible.  Version numbers are chosen by the caller (a micro-batch id, or the
-next number for a batch rebuild), so re-running the same step rewrites the
-same folder and changes nothing.
+"""Versioned Parquet tables: each write goes to a new folder, nothing is deleted.
+
+A table is a folder of versions, ``v=<number>``; each write of a version goes
+to its own attempt folder inside it, ``a=<unique id>``.  An attempt counts
+only once Spark has committed it (its ``_SUCCESS`` marker exists), so readers
+see either the previous complete version or the new complete one, never a
+mix, and a job that failed part-way leaves nothing visible.  Version numbers
+are chosen by the caller (a micro-batch id, or the next number for a batch
+rebuild), so re-running the same step writes the same content as a new
+attempt of the same version.  No earlier attempt is removed: stale attempts
+are left for the table's owner to clear.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-PREFIX = "v="
+VERSION = "v="
+ATTEMPT = "a="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,24 +27,43 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{VERSION}{version:020d}"
+
+
+def _committed_attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(commit time, path) of the committed attempts under one version folder."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(p):
+        if status.isDirectory() and status.getPath().getName().startswith(ATTEMPT):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append((fs.getFileStatus(marker).getModificationTime(), status.getPath().toString()))
+    return sorted(found)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write has committed, oldest first."""
+    """Version numbers under ``root`` with at least one committed attempt, oldest first."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    jvm = spark.sparkContext._jvm
     versions = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[len(PREFIX):]))
+        if status.isDirectory() and name.startswith(VERSION):
+            if _committed_attempts(spark, status.getPath().toString()):
+                versions.append(int(name[len(VERSION):]))
     return sorted(versions)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{PREFIX}{version:020d}"
+def committed_path(spark: SparkSession, root: str, version: int) -> str | None:
+    """The newest committed attempt of one version, or None."""
+    attempts = _committed_attempts(spark, version_path(root, version))
+    return attempts[-1][1] if attempts else None
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -48,9 +73,9 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version`` (overwriting an uncommitted or identical earlier attempt)."""
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new attempt of version ``version``; returns the attempt folder."""
+    path = f"{version_path(root, version)}/{ATTEMPT}{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -61,14 +86,22 @@ def read_version(spark: SparkSession, root: str, schema, version: int | None = N
         version = latest_version(spark, root, before)
     if version is None:
         return None
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    return spark.read.schema(schema).parquet(committed_path(spark, root, version))
+
+
+def read_all_versions(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    """Every committed version of an append-only table together (one attempt each)."""
+    paths = [committed_path(spark, root, v) for v in committed_versions(spark, root)]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def next_version(spark: SparkSession, root: str) -> int:
-    """The number after the newest folder of any state, committed or not."""
+    """The number after the newest version folder of any state, committed or not."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return 1
-    numbers = [int(s.getPath().getName()[len(PREFIX):]) for s in fs.listStatus(p)
-               if s.getPath().getName().startswith(PREFIX)]
+    numbers = [int(s.getPath().getName()[len(VERSION):]) for s in fs.listStatus(p)
+               if s.getPath().getName().startswith(VERSION)]
     return max(numbers, default=0) + 1

@@ -5,8 +5,8 @@ Each ``start_*`` function takes a streaming DataFrame and the folders it owns
 Progress and state live in the checkpoint, so a stopped query restarts where
 it left off.  Sinks are exactly-once: either Spark's file sink (which records
 committed files in its own log) or ``foreachBatch`` writers keyed by the
-micro-batch id, whose re-run after a failure rewrites the same version folder
-(``sources.store``).
+micro-batch id, whose re-run after a failure writes the same version again
+(``sources.store``), so readers never see a batch twice.
 
 Streams are expected in arrival (``seq``) order across micro-batches, as a log
 or a folder of files written in order delivers them.
@@ -165,10 +165,8 @@ def read_table(spark, table_root: str, schema, columns: list[str]) -> DataFrame:
 
 def read_versions(spark, root: str, schema) -> DataFrame:
     """Every committed version folder of an append-only table, together."""
-    paths = [store.version_path(root, v) for v in store.committed_versions(spark, root)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    df = store.read_all_versions(spark, root, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
 
 
 # --- per-event product versions -----------------------------------------------------------

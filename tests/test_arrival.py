@@ -36,7 +36,7 @@ def test_changelogs_do_not_depend_on_block_size(spark, sf001, rows_per_block):
                 con.execute(changelog.SESSION_CHANGELOG_SQL).df())
 
 
-def test_changelogs_match_reference_sql_on_odd_rows(spark, odd_dir):
+def test_changelogs_match_equivalent_sql_on_odd_rows(spark, odd_dir):
     events = tables.raw_events(spark, odd_dir)
     con = duck_for(odd_dir)
     assert_same(changelog.product_changelog(events, rows_per_block=50), con.execute(changelog.PRODUCT_CHANGELOG_SQL).df())
@@ -95,7 +95,7 @@ def test_late_drop_golden(spark):
 
 
 @pytest.mark.parametrize("rows_per_block", [2, 1 << 20])
-def test_out_of_order_versions_match_reference_sql(spark, sf001, rows_per_block):
+def test_out_of_order_versions_match_equivalent_sql(spark, sf001, rows_per_block):
     expected = duck_for(sf001).execute(diagnostics.OUT_OF_ORDER_VERSIONS_SQL).df()
     assert_same(diagnostics.out_of_order_versions(tables.product_updates(spark, sf001), rows_per_block=rows_per_block),
                 expected)

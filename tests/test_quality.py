@@ -41,7 +41,7 @@ def test_split_valid(spark):
     ("EVENT_MIX_BY_DAY_SQL", quality.event_mix_by_day),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_quality_matches_reference_sql(spark, request, folder, name, fn):
+def test_quality_matches_equivalent_sql(spark, request, folder, name, fn):
     path = request.getfixturevalue(folder)
     expected = duck_for(path).execute(getattr(quality, name)).df()
     assert_same(fn(tables.raw_events(spark, path)), expected)

@@ -1,4 +1,4 @@
-"""Dashboard reports: hand-built latest and history tables, range edges, and reference SQL."""
+"""Dashboard reports: hand-built latest and history tables, range edges, and equivalent SQL."""
 
 import datetime as dt
 
@@ -151,7 +151,7 @@ def test_capped_trend_keeps_ten_earliest(spark, sf001):
     ("SERVING_CONFORM_PRODUCTS_SQL", reports.conform_products),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_reports_match_reference_sql(spark, request, folder, name, fn):
+def test_reports_match_equivalent_sql(spark, request, folder, name, fn):
     path = request.getfixturevalue(folder)
     expected = duck_for(path).execute(getattr(reports, name)).df()
     assert_same(fn(tables.product_updates(spark, path)), expected)

@@ -1,4 +1,4 @@
-"""Rollups: hand-built edge cases and agreement with reference SQL on the stored tables."""
+"""Rollups: hand-built edge cases and agreement with equivalent SQL on the stored tables."""
 
 import datetime as dt
 
@@ -63,7 +63,7 @@ def test_approx_active_users_within_bound(spark, sf001):
     ("USER_SESSIONS_LATEST_SQL", rollups.user_sessions_latest),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_rollups_match_reference_sql(spark, request, folder, name, fn):
+def test_rollups_match_equivalent_sql(spark, request, folder, name, fn):
     path = request.getfixturevalue(folder)
     expected = duck_for(path).execute(getattr(rollups, name)).df()
     assert_same(fn(tables.raw_events(spark, path)), expected)

@@ -1,4 +1,4 @@
-"""Versioned tables: only committed versions are visible; re-writing a version is idempotent."""
+"""Versioned tables: only committed attempts are visible; re-writing a version adds an attempt."""
 
 import os
 
@@ -6,16 +6,25 @@ from clickpulse.session import job_dir
 from clickpulse.sources import store
 
 
-def test_uncommitted_versions_are_invisible(spark):
+def test_uncommitted_attempts_are_invisible(spark):
     root = job_dir(spark, "store-test")
     df = spark.range(5)
     store.write_version(df, root, 1)
-    store.write_version(df.where("id > 2"), root, 2)
+    second = store.write_version(df.where("id > 2"), root, 2)
     assert store.committed_versions(spark, root) == [1, 2]
-    os.remove(os.path.join(store.version_path(root, 2), "_SUCCESS"))
+    os.remove(os.path.join(second.replace("file:", ""), "_SUCCESS"))
     assert store.latest_version(spark, root) == 1
     assert store.read_version(spark, root, df.schema).count() == 5
     store.write_version(df.where("id > 2"), root, 2)
     assert store.read_version(spark, root, df.schema).count() == 2
     assert store.latest_version(spark, root, before=2) == 1
     assert store.next_version(spark, root) == 3
+    assert store.read_all_versions(spark, root, df.schema).count() == 7
+
+
+def test_rewriting_a_version_keeps_earlier_attempts(spark):
+    root = job_dir(spark, "store-test")
+    first = store.write_version(spark.range(3), root, 1)
+    store.write_version(spark.range(3), root, 1)
+    assert os.path.isdir(first.replace("file:", ""))
+    assert store.read_all_versions(spark, root, spark.range(1).schema).count() == 3

@@ -144,7 +144,9 @@ def test_validate_stream_outputs_each_row_once(spark, sf001, staged):
         return q.start_validate_events(stream, f"{staged}/clean", f"{staged}/bad", f"{staged}/ck")
     two_runs(spark, sf001, staged, "raw_events", start)
     clean = q.read_versions(spark, f"{staged}/clean", schemas.RAW_EVENTS)
-    bad = spark.read.parquet(*[f"{staged}/bad/{d}" for d in os.listdir(f"{staged}/bad")])
+    from pyspark.sql import types as T
+    bad_schema = T.StructType(schemas.RAW_EVENTS.fields + [T.StructField("violations", T.ArrayType(T.StringType()))])
+    bad = q.read_versions(spark, f"{staged}/bad", bad_schema)
     expected = rows_of(quality.validate_events(tables.raw_events(spark, sf001)))
     assert clean.count() == int(expected.valid.sum())
     assert bad.count() == int((~expected.valid).sum())
