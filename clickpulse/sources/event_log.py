@@ -58,10 +58,9 @@ def decode_messages(log: DataFrame, payload: str = "payload") -> DataFrame:
 def decode_event_log(log: DataFrame) -> DataFrame:
     """The typed event table of a raw event log: one row per distinct seq.
 
-    Log rows that share a seq are copies of one record, so one is kept (an
-    aggregate with map-side combine, so a heavily copied record does not land
-    whole on one task).  Messages are decoded before that shuffle: typed
-    values are smaller than JSON text with its keys, and decoding is
-    deterministic, so every copy decodes alike.
+    Log rows that share a seq are copies of one record, so one is kept before
+    decoding (an aggregate with map-side combine on two columns, so a heavily
+    copied record does not land whole on one task, and each message is parsed
+    once).
     """
-    return decode_messages(log.select("seq", "payload")).dropDuplicates(["seq"])
+    return decode_messages(log.select("seq", "payload").dropDuplicates(["seq"]))

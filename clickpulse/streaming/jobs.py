@@ -104,7 +104,7 @@ def rollup_job(spark: SparkSession, data_dir: str, source: str = "event_log",
     def events() -> DataFrame:
         if source == "event_log":
             log = tables.read_stream(spark, data_dir, "event_log", max_files_per_trigger)
-            return event_log.decode_messages(log.select("seq", "payload")).dropDuplicates(["seq"])
+            return event_log.decode_messages(log.select("seq", "payload").dropDuplicates(["seq"]))
         return tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
 
     started = [

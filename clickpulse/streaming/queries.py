@@ -266,7 +266,7 @@ def start_decode_event_log(log: DataFrame, out_dir: str, checkpoint: str,
     when it arrives in a later micro-batch; the file sink commits each batch
     exactly once, so a restart neither loses nor repeats a record.
     """
-    decoded = event_log.decode_messages(log.select("seq", "payload")).dropDuplicates(["seq"])
+    decoded = event_log.decode_messages(log.select("seq", "payload").dropDuplicates(["seq"]))
     return _writer(decoded, checkpoint, trigger).outputMode("append").format("parquet").start(out_dir)
 
 
