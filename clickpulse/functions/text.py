@@ -17,5 +17,6 @@ def dollars(value: Column | str) -> Column:
 
 
 def percent_text(value: Column | str) -> Column:
-    """A rate as '12.3%'."""
-    return F.format_string("%.1f%%", F.col(value) if isinstance(value, str) else value)
+    """A rate as '12.3%'; NULL stays NULL."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(v.isNotNull(), F.format_string("%.1f%%", v))

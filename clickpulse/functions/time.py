@@ -75,7 +75,7 @@ def from_epoch_millis(ms: Column | str) -> Column:
 def minute_floor(ts: Column | str) -> Column:
     """Floor a timestamp to its minute: FLOOR(ms / 60000) * 60000, back as a timestamp."""
     ms = epoch_millis(ts)
-    return F.timestamp_millis(F.floor(ms / MINUTE_MS) * MINUTE_MS)
+    return from_epoch_millis(F.floor(ms / MINUTE_MS) * MINUTE_MS)
 
 
 def utc_date(ts: Column | str) -> Column:

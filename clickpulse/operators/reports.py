@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.numbers import percent_rate
-from clickpulse.functions.text import dollars, grouped_count
+from clickpulse.functions.text import dollars, grouped_count, percent_text
 from clickpulse.functions.time import minute_floor, minute_label, second_label, ts_literal, utc
 from clickpulse.operators.latest import latest_product_versions
 
@@ -268,6 +268,19 @@ def format_key_metrics(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END)
         dollars("total_revenue").alias("revenue_text"))
 
 
+def performance_labels(performance_rows: DataFrame) -> DataFrame:
+    """Product performance as the table shown to users: grouped counts, dollars and '12.3%' rates.
+
+    A rate without a divisor is shown as an empty text.
+    """
+    return performance_rows.select(
+        "product_name", "product_category",
+        grouped_count("views").alias("views_text"), grouped_count("cart_adds").alias("cart_adds_text"),
+        grouped_count("purchases").alias("purchases_text"), dollars("revenue").alias("revenue_text"),
+        F.coalesce(percent_text("view_to_cart"), F.lit("")).alias("view_to_cart_text"),
+        F.coalesce(percent_text("cart_to_purchase"), F.lit("")).alias("cart_to_purchase_text"))
+
+
 def trend_time_labels(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Minute and second labels of every revenue-trend minute."""
     return revenue_trend(updates, start, end).select(

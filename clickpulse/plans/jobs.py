@@ -93,17 +93,6 @@ def history_job(spark: SparkSession, versions: DataFrame, history_root: str) ->
     return write_table(versions, history_root, spark)
 
 
-def read_history(spark: SparkSession, history_root: str, schema) -> DataFrame:
-    """All committed version folders of a history table together."""
-    df = store.read_all_versions(spark, history_root, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
-def publish_job(records_df: DataFrame, out_dir: str, value_column: str) -> None:
-    """Publish records as text lines (the value) to a folder; keys travel in a JSON lines copy."""
-    encode.publish_text(records_df, out_dir, value_column)
-
-
 def ingest_records_job(spark: SparkSession, rows: DataFrame, table_root: str, time_column: str) -> DataFrame:
     """Write decoded topic records to a serving table partitioned by the UTC date of its time column."""
     with_date = records.with_date_partition(rows, time_column)
@@ -111,10 +100,6 @@ def ingest_records_job(spark: SparkSession, rows: DataFrame, table_root: str, ti
     return spark.read.parquet(table_root).drop("date")
 
 
-def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.raw_events(spark, data_dir)
-
-
 def changelog_job(spark: SparkSession, events: DataFrame, history_root: str, kind: str = "product") -> DataFrame:
     """Compute per-event versions and append them to the history table."""
     versions = changelog.product_changelog(events) if kind == "product" else changelog.session_changelog(events)

@@ -34,6 +34,7 @@ def stream_active_users(spark: SparkSession, data_dir: str, max_files_per_trigge
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
     query = q.start_active_users(events, f"{root}/table", f"{root}/checkpoint")
     _await(query)
+    q.record_late_rows(spark, query, f"{root}/late_rows")
     return spark.read.schema(schemas.ACTIVE_USERS_ROW).parquet(f"{root}/table")
 
 

@@ -49,6 +49,15 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
+def record_late_rows(spark, query: StreamingQuery, path: str) -> int:
+    """Append the number of rows the query dropped as late (per its progress) to a small table."""
+    dropped = rows_dropped_by_watermark(query)
+    (spark.createDataFrame([(str(query.id), str(query.runId), dropped)],
+                           "query_id string, run_id string, rows_dropped_by_watermark long")
+          .write.mode("append").parquet(path))
+    return dropped
+
+
 # --- active users ---------------------------------------------------------------------------
 
 def active_users_stream(events: DataFrame) -> DataFrame:

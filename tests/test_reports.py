@@ -155,3 +155,12 @@ def test_reports_match_equivalent_sql(spark, request, folder, name, fn):
     path = request.getfixturevalue(folder)
     expected = duck_for(path).execute(getattr(reports, name)).df()
     assert_same(fn(tables.product_updates(spark, path)), expected)
+
+
+def test_performance_labels(latest_table):
+    labels = rows_of(reports.performance_labels(reports.product_performance(latest_table, DAY_START, DAY_END)))
+    lamp = labels[labels.product_name == "Lamp XL"].iloc[0]
+    assert (lamp.views_text, lamp.revenue_text, lamp.view_to_cart_text, lamp.cart_to_purchase_text) == (
+        "2", "$40.00", "50.0%", "100.0%")
+    ball = labels[labels.product_name == "Ball"].iloc[0]
+    assert ball.view_to_cart_text == ""

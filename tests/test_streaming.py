@@ -174,3 +174,25 @@ def test_dashboard_refresh_interval_is_checked(spark, sf001):
     stream = tables.read_stream(spark, sf001, "product_updates")
     with pytest.raises(ValueError):
         q.start_dashboard_refresh(stream, lambda: None, "/unused", "/unused", interval_seconds=1)
+
+
+def test_message_folder_stream_decodes(spark, sf001, staged):
+    from clickpulse.sources import encode
+    events = tables.raw_events(spark, sf001).limit(50)
+    encode.publish_text(encode.encode_events(events), f"{staged}/topic")
+    stream = tables.read_message_stream(spark, f"{staged}/topic")
+    query = (event_log.decode_messages(stream).writeStream.format("parquet")
+             .option("checkpointLocation", f"{staged}/ck").trigger(availableNow=True).start(f"{staged}/decoded"))
+    run(query)
+    decoded = spark.read.schema(schemas.RAW_EVENTS).parquet(f"{staged}/decoded")
+    assert decoded.count() == 50
+    assert decoded.select("event_id").distinct().count() == events.select("event_id").distinct().count()
+
+
+def test_late_rows_are_recorded(spark, sf001, staged):
+    stage(sf001, "raw_events", f"{staged}/in", range(PARTS))
+    query = run(q.start_active_users(tables.read_stream(spark, f"{staged}/in", "raw_events", 1),
+                                     f"{staged}/out", f"{staged}/ck"))
+    dropped = q.record_late_rows(spark, query, f"{staged}/late")
+    assert spark.read.parquet(f"{staged}/late").first().rows_dropped_by_watermark == dropped
+    assert dropped >= 0
