@@ -43,7 +43,8 @@ def stream_product_analytics(spark: SparkSession, data_dir: str, max_files_per_t
     root = job_dir(spark, "stream_products")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
     _await(q.start_product_analytics(events, f"{root}/table", f"{root}/history", f"{root}/checkpoint"))
-    return q.read_table(spark, f"{root}/table", q.PRODUCT_TABLE, schemas.PRODUCT_COLUMNS)
+    return q.read_table(spark, f"{root}/table", f"{root}/history", ["product_id"], q.PRODUCT_TABLE,
+                        schemas.PRODUCT_COLUMNS)
 
 
 def stream_session_analytics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,7 +52,8 @@ def stream_session_analytics(spark: SparkSession, data_dir: str, max_files_per_t
     root = job_dir(spark, "stream_sessions")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
     _await(q.start_session_analytics(events, f"{root}/table", f"{root}/history", f"{root}/checkpoint"))
-    return q.read_table(spark, f"{root}/table", q.SESSION_TABLE, schemas.SESSION_COLUMNS)
+    return q.read_table(spark, f"{root}/table", f"{root}/history", ["session_id"], q.SESSION_TABLE,
+                        schemas.SESSION_COLUMNS)
 
 
 def stream_product_changelog(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -119,8 +121,10 @@ def rollup_job(spark: SparkSession, data_dir: str, source: str = "event_log",
         _await(query)
     outputs = [
         ("active_users", spark.read.schema(schemas.ACTIVE_USERS_ROW).parquet(f"{root}/active_users")),
-        ("products", q.read_table(spark, f"{root}/products", q.PRODUCT_TABLE, schemas.PRODUCT_COLUMNS)),
-        ("sessions", q.read_table(spark, f"{root}/sessions", q.SESSION_TABLE, schemas.SESSION_COLUMNS)),
+        ("products", q.read_table(spark, f"{root}/products", f"{root}/product_history", ["product_id"],
+                                  q.PRODUCT_TABLE, schemas.PRODUCT_COLUMNS)),
+        ("sessions", q.read_table(spark, f"{root}/sessions", f"{root}/session_history", ["session_id"],
+                                  q.SESSION_TABLE, schemas.SESSION_COLUMNS)),
     ]
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
               for name, df in outputs]
@@ -136,9 +140,6 @@ def _newest(spark: SparkSession, root: str, schema) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-KEYED_RECORD_COLUMNS = schemas.SINK_RECORDS.fieldNames()
-
-
 def _ingest(spark: SparkSession, data_dir: str, kind: str, columns: list[str]) -> DataFrame:
     root = job_dir(spark, f"serving_{kind}")
     stream = tables.read_stream(spark, data_dir, "sink_records")
@@ -166,8 +167,7 @@ def latest_products_from_records(spark: SparkSession, data_dir: str) -> DataFram
     root = job_dir(spark, "keyed_products")
     stream = tables.read_stream(spark, data_dir, "sink_records")
     _await(q.start_keyed_records(stream, schemas.TOPIC_PRODUCTS, f"{root}/table", f"{root}/checkpoint"))
-    kept = _newest(spark, f"{root}/table", schemas.SINK_RECORDS)
-    return records.latest_products_from_records(kept.select(*KEYED_RECORD_COLUMNS))
+    return records.latest_products_from_records(q.read_keyed_records(spark, f"{root}/table", schemas.TOPIC_PRODUCTS))
 
 
 def latest_sessions_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +175,7 @@ def latest_sessions_from_records(spark: SparkSession, data_dir: str) -> DataFram
     root = job_dir(spark, "keyed_sessions")
     stream = tables.read_stream(spark, data_dir, "sink_records")
     _await(q.start_keyed_records(stream, schemas.TOPIC_SESSIONS, f"{root}/table", f"{root}/checkpoint"))
-    kept = _newest(spark, f"{root}/table", schemas.SINK_RECORDS)
-    return records.latest_sessions_from_records(kept.select(*KEYED_RECORD_COLUMNS))
+    return records.latest_sessions_from_records(q.read_keyed_records(spark, f"{root}/table", schemas.TOPIC_SESSIONS))
 
 
 def latest_active_user_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +183,7 @@ def latest_active_user_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "keyed_active_users")
     stream = tables.read_stream(spark, data_dir, "sink_records")
     _await(q.start_keyed_records(stream, schemas.TOPIC_ACTIVE_USERS, f"{root}/table", f"{root}/checkpoint"))
-    kept = _newest(spark, f"{root}/table", schemas.SINK_RECORDS)
-    return records.latest_active_user_windows(kept.select(*KEYED_RECORD_COLUMNS))
+    return records.latest_active_user_windows(q.read_keyed_records(spark, f"{root}/table", schemas.TOPIC_ACTIVE_USERS))
 
 
 REFRESHED_KEY_METRICS = "range_start timestamp, range_end timestamp, total_views bigint, " \

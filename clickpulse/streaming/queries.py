@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse import schemas
@@ -25,7 +26,7 @@ from clickpulse.functions.events import (ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is
                                          names_product, purchase_amount)
 from clickpulse.functions.time import to_millis
 from clickpulse.operators import changelog, latest, quality, reports, rollups
-from clickpulse.sources import event_log, records, store
+from clickpulse.sources import event_log, keyed, records, store
 
 WATERMARK = "5 seconds"
 WINDOW = "1 minute"
@@ -125,23 +126,24 @@ def session_rollup_stream(events: DataFrame) -> DataFrame:
     return rollups.session_groups(events).withColumnRenamed("last_seq", "seq")
 
 
-def _upsert_batch(table_root: str, history_root: str | None, keys: list[str], schema,
-                  where=None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer: append the batch's versions to history and upsert them by key."""
+COMPACT_EVERY = 20
+
+
+def _upsert_batch(history_root: str, table_root: str, keys: list[str], schema, where=None,
+                  compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: append the batch's versions to the history; compact the keyed table now and then.
+
+    The keyed table is read as the newest version per key over its latest
+    snapshot and the history after it (``sources.keyed``), so a batch costs
+    only its own versions.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.select(*[f.name for f in schema.fields])
         if where is not None:
             rows = rows.where(where)
-        rows = rows.persist()
-        try:
-            if history_root:
-                store.write_version(rows, history_root, batch_id)
-            current = store.read_version(spark, table_root, schema, before=batch_id)
-            merged = latest.upsert(current, rows, keys)
-            store.write_version(merged, table_root, batch_id)
-        finally:
-            rows.unpersist()
+        store.write_version(rows, history_root, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            keyed.compact(batch.sparkSession, history_root, table_root, keys, schema, batch_id)
     return write
 
 
@@ -150,23 +152,26 @@ SESSION_TABLE = schemas.SESSION_UPDATES
 
 
 def start_product_analytics(events: DataFrame, table_root: str, history_root: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
-    """Keep the product table current: upsert changed products by product_id, append versions to history."""
+                            trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the product table current: append changed products to the history, upserted by product_id."""
     return (_writer(product_rollup_stream(events), checkpoint, trigger).outputMode("update")
-            .foreachBatch(_upsert_batch(table_root, history_root, ["product_id"], PRODUCT_TABLE)).start())
+            .foreachBatch(_upsert_batch(history_root, table_root, ["product_id"], PRODUCT_TABLE,
+                                        compact_every=compact_every)).start())
 
 
 def start_session_analytics(events: DataFrame, table_root: str, history_root: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the session table current, keyed by session_id alone: the group updated last wins."""
     return (_writer(session_rollup_stream(events), checkpoint, trigger).outputMode("update")
-            .foreachBatch(_upsert_batch(table_root, history_root, ["session_id"], SESSION_TABLE,
-                                        where=F.col("session_id").isNotNull())).start())
+            .foreachBatch(_upsert_batch(history_root, table_root, ["session_id"], SESSION_TABLE,
+                                        where=F.col("session_id").isNotNull(),
+                                        compact_every=compact_every)).start())
 
 
-def read_table(spark, table_root: str, schema, columns: list[str]) -> DataFrame:
-    """The newest committed version of an upserted table, with the given columns."""
-    df = store.read_version(spark, table_root, schema)
+def read_table(spark, table_root: str, history_root: str, keys: list[str], schema, columns: list[str],
+               drop_null_keys: bool = True) -> DataFrame:
+    """The keyed table of a stream: newest version per key over snapshot and history."""
+    df = keyed.read_latest(spark, history_root, table_root, keys, schema, drop_null_keys=drop_null_keys)
     if df is None:
         df = spark.createDataFrame([], schema)
     return df.select(*columns)
@@ -180,8 +185,15 @@ def read_versions(spark, root: str, schema) -> DataFrame:
 
 # --- per-event product versions -----------------------------------------------------------
 
-def _changelog_batch(history_root: str, state_root: str) -> Callable[[DataFrame, int], None]:
-    state_schema = schemas.PRODUCT_UPDATES
+def _changelog_batch(history_root: str, state_root: str,
+                     compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer of per-event product versions.
+
+    A product's running totals after earlier batches are its newest version in
+    the history (unchanged rows emit nothing, so the newest version is the
+    current state), read over the latest snapshot and the history after it.
+    """
+    schema = schemas.PRODUCT_UPDATES
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -189,17 +201,13 @@ def _changelog_batch(history_root: str, state_root: str) -> Callable[[DataFrame,
         try:
             rows = batch.where(~F.col("_new")).drop("_new")
             new_keys = batch.where(F.col("_new")).select(*changelog.FIRST_COPY_KEYS)
-            state = store.read_version(spark, state_root, state_schema, before=batch_id)
+            state = keyed.read_latest(spark, history_root, state_root, ["product_id"], schema, before=batch_id)
             initial = state.select(*schemas.PRODUCT_COLUMNS) if state is not None else None
             versions = changelog.product_versions(rows, new_keys=new_keys, initial=initial)
-            versions = versions.select("seq", *schemas.PRODUCT_COLUMNS, "_changed").persist()
-            try:
-                store.write_version(versions.where("_changed").drop("_changed"), history_root, batch_id)
-                last = latest.latest_by_key(versions.drop("_changed"), ["product_id"])
-                store.write_version(latest.upsert(state, last.select(*state_schema.fieldNames()), ["product_id"]),
-                                    state_root, batch_id)
-            finally:
-                versions.unpersist()
+            store.write_version(versions.where("_changed").select("seq", *schemas.PRODUCT_COLUMNS),
+                                history_root, batch_id)
+            if (batch_id + 1) % compact_every == 0:
+                keyed.compact(spark, history_root, state_root, ["product_id"], schema, batch_id)
         finally:
             batch.unpersist()
     return write
@@ -221,48 +229,43 @@ def changelog_stream(events: DataFrame) -> DataFrame:
 
 
 def start_product_changelog(events: DataFrame, history_root: str, state_root: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Append one version per event that changes a product's running totals to the history table."""
     return (_writer(changelog_stream(events), checkpoint, trigger).outputMode("append")
-            .foreachBatch(_changelog_batch(history_root, state_root)).start())
+            .foreachBatch(_changelog_batch(history_root, state_root, compact_every)).start())
 
 
-def _session_changelog_batch(history_root: str, state_root: str) -> Callable[[DataFrame, int], None]:
-    state_schema = schemas.SESSION_UPDATES
+def _session_changelog_batch(history_root: str, state_root: str,
+                             compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer of per-event session versions; state is the newest version per group."""
+    schema = schemas.SESSION_UPDATES
     group = ["session_id", "user_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            state = store.read_version(spark, state_root, state_schema, before=batch_id)
-            initial = state.select(*schemas.SESSION_COLUMNS) if state is not None else None
-            versions = (changelog.session_versions(batch, initial=initial)
-                        .select("seq", *schemas.SESSION_COLUMNS, "_changed").persist())
-            try:
-                store.write_version(versions.where("_changed").drop("_changed"), history_root, batch_id)
-                last = latest.latest_by_key(versions.drop("_changed"), group, drop_null_keys=False)
-                merged = latest.upsert(state, last.select(*state_schema.fieldNames()), group, drop_null_keys=False)
-                store.write_version(merged, state_root, batch_id)
-            finally:
-                versions.unpersist()
-        finally:
-            batch.unpersist()
+        state = keyed.read_latest(spark, history_root, state_root, group, schema, before=batch_id,
+                                  drop_null_keys=False)
+        initial = state.select(*schemas.SESSION_COLUMNS) if state is not None else None
+        versions = changelog.session_versions(batch, initial=initial)
+        store.write_version(versions.where("_changed").select("seq", *schemas.SESSION_COLUMNS),
+                            history_root, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            keyed.compact(spark, history_root, state_root, group, schema, batch_id, drop_null_keys=False)
     return write
 
 
 def start_session_changelog(events: DataFrame, history_root: str, state_root: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Append one version per event that changes its (session, user) group's running totals.
 
     Each micro-batch continues from the groups' running totals after the
-    previous batch, kept as a versioned state table keyed by (session_id,
-    user_id) with NULL users as a group of their own.
+    previous batch: the newest version per (session_id, user_id) in the
+    history, NULL users being a group of their own.
     """
     src = events.where(F.col("session_id").isNotNull()).select(
         "seq", "session_id", "user_id", "event_type", "event_timestamp", "total_amount")
     return (_writer(src, checkpoint, trigger).outputMode("append")
-            .foreachBatch(_session_changelog_batch(history_root, state_root)).start())
+            .foreachBatch(_session_changelog_batch(history_root, state_root, compact_every)).start())
 
 
 # --- decoding and validation ------------------------------------------------------------------
@@ -363,36 +366,67 @@ def start_dashboard_refresh(updates_stream: DataFrame, updates_table: Callable[[
 
 # --- keyed tables from topic records ------------------------------------------------------------
 
-def _keyed_records_batch(table_root: str, key_names: list[str], key_fn) -> Callable[[DataFrame, int], None]:
-    schema = None
+KEYED_RECORD_KEYS = {
+    schemas.TOPIC_PRODUCTS: [("product_id", "string", "$.product_id")],
+    schemas.TOPIC_SESSIONS: [("session_id", "string", "$.session_id")],
+    schemas.TOPIC_ACTIVE_USERS: [("_window_start", "timestamp", "$.window_start"),
+                                 ("_window_end", "timestamp", "$.window_end")],
+}
+
+
+KEY_TYPES = {"string": T.StringType(), "timestamp": T.TimestampType()}
+
+
+def keyed_record_schema(topic: str) -> T.StructType:
+    """Schema of a keyed topic table: the parsed key columns, then the record columns."""
+    keys = [T.StructField(name, KEY_TYPES[kind]) for name, kind, _ in KEYED_RECORD_KEYS[topic]]
+    return T.StructType(keys + schemas.SINK_RECORDS.fields)
+
+
+def _record_key_columns(topic: str):
+    cols = []
+    for name, kind, path in KEYED_RECORD_KEYS[topic]:
+        raw = F.get_json_object("record_key", path)
+        cols.append((records.parse_sink_time(raw) if kind == "timestamp" else raw).alias(name))
+    return cols
+
+
+def _keyed_records_batch(topic: str, log_root: str, snapshot_root: str,
+                         compact_every: int) -> Callable[[DataFrame, int], None]:
+    key_names = [name for name, _, _ in KEYED_RECORD_KEYS[topic]]
+    schema = keyed_record_schema(topic)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        nonlocal schema
-        spark = batch.sparkSession
-        keyed = (batch.where(F.col("record_value").isNull() | event_log.is_json_object(F.col("record_value")))
-                      .select(*key_fn(), "seq", "topic", "record_key", "record_value", "published_at"))
+        rows = (batch.where(F.col("record_value").isNull() | event_log.is_json_object(F.col("record_value")))
+                     .select(*_record_key_columns(topic), *schemas.SINK_RECORDS.fieldNames()))
         for k in key_names:
-            keyed = keyed.where(F.col(k).isNotNull())
-        schema = keyed.schema
-        current = store.read_version(spark, table_root, schema, before=batch_id)
-        store.write_version(latest.upsert(current, keyed, key_names), table_root, batch_id)
+            rows = rows.where(F.col(k).isNotNull())
+        store.write_version(rows.select(*schema.fieldNames()), log_root, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            keyed.compact(batch.sparkSession, log_root, snapshot_root, key_names, schema, batch_id)
     return write
 
 
 def start_keyed_records(topic_records: DataFrame, topic: str, table_root: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Upsert a topic's records by key as they arrive; a NULL value (deletion) is kept as a marker.
 
-    Readers decode the newest committed version with ``records.latest_*`` and
-    so see deletions applied.
+    Each batch appends its candidate records (deletions and JSON-object
+    values) to the table's log; ``read_keyed_records`` returns the newest
+    record per key, and the ``records.latest_*`` readers decode it with
+    deletions applied.
     """
-    key_names, key_fn = {
-        schemas.TOPIC_PRODUCTS: (["product_id"], lambda: [F.get_json_object("record_key", "$.product_id").alias("product_id")]),
-        schemas.TOPIC_SESSIONS: (["session_id"], lambda: [F.get_json_object("record_key", "$.session_id").alias("session_id")]),
-        schemas.TOPIC_ACTIVE_USERS: (["_ws", "_we"], lambda: [
-            records.parse_sink_time(F.get_json_object("record_key", "$.window_start")).alias("_ws"),
-            records.parse_sink_time(F.get_json_object("record_key", "$.window_end")).alias("_we")]),
-    }[topic]
     stream = topic_records.where(F.col("topic") == topic)
     return (_writer(stream, checkpoint, trigger)
-            .foreachBatch(_keyed_records_batch(table_root, key_names, key_fn)).start())
+            .foreachBatch(_keyed_records_batch(topic, f"{table_root}/log", f"{table_root}/snapshot",
+                                               compact_every)).start())
+
+
+def read_keyed_records(spark, table_root: str, topic: str) -> DataFrame:
+    """The newest record per key of a keyed topic table, with the topic's record columns."""
+    key_names = [name for name, _, _ in KEYED_RECORD_KEYS[topic]]
+    df = keyed.read_latest(spark, f"{table_root}/log", f"{table_root}/snapshot", key_names,
+                           keyed_record_schema(topic))
+    if df is None:
+        return spark.createDataFrame([], schemas.SINK_RECORDS)
+    return df.select(*schemas.SINK_RECORDS.fieldNames())

@@ -58,25 +58,30 @@ def two_runs(spark, sf001, root, name, start, repeat_tail=0):
 
 def test_product_and_session_tables_survive_restart(spark, sf001, staged):
     def start_products(stream):
-        return q.start_product_analytics(stream, f"{staged}/products", f"{staged}/history", f"{staged}/ck1")
+        return q.start_product_analytics(stream, f"{staged}/products", f"{staged}/history", f"{staged}/ck1",
+                                         compact_every=2)
     two_runs(spark, sf001, staged, "raw_events", start_products)
     con = duck_for(sf001)
-    got = q.read_table(spark, f"{staged}/products", q.PRODUCT_TABLE, schemas.PRODUCT_COLUMNS)
+    got = q.read_table(spark, f"{staged}/products", f"{staged}/history", ["product_id"], q.PRODUCT_TABLE,
+                       schemas.PRODUCT_COLUMNS)
     assert_same(got, con.execute(rollups.PRODUCT_ANALYTICS_SQL).df())
     history = q.read_versions(spark, f"{staged}/history", q.PRODUCT_TABLE)
     assert history.select("seq").distinct().count() > got.count()
 
     def start_sessions(stream):
-        return q.start_session_analytics(stream, f"{staged}/sessions", f"{staged}/shistory", f"{staged}/ck2")
+        return q.start_session_analytics(stream, f"{staged}/sessions", f"{staged}/shistory", f"{staged}/ck2",
+                                         compact_every=3)
     for parts in (range(0, PARTS // 2), range(PARTS // 2, PARTS)):
         run(start_sessions(tables.read_stream(spark, f"{staged}/in", "raw_events", max_files_per_trigger=1)))
-    got = q.read_table(spark, f"{staged}/sessions", q.SESSION_TABLE, schemas.SESSION_COLUMNS)
+    got = q.read_table(spark, f"{staged}/sessions", f"{staged}/shistory", ["session_id"], q.SESSION_TABLE,
+                       schemas.SESSION_COLUMNS)
     assert_same(got, con.execute(rollups.USER_SESSIONS_LATEST_SQL).df())
 
 
 def test_product_changelog_stream_equals_batch(spark, sf001, staged):
     def start(stream):
-        return q.start_product_changelog(stream, f"{staged}/history", f"{staged}/state", f"{staged}/ck")
+        return q.start_product_changelog(stream, f"{staged}/history", f"{staged}/state", f"{staged}/ck",
+                                         compact_every=2)
     two_runs(spark, sf001, staged, "raw_events", start)
     got = q.read_versions(spark, f"{staged}/history", schemas.PRODUCT_UPDATES)
     assert_same(got, duck_for(sf001).execute(changelog.PRODUCT_CHANGELOG_SQL).df())
@@ -84,7 +89,8 @@ def test_product_changelog_stream_equals_batch(spark, sf001, staged):
 
 def test_session_changelog_stream_equals_batch(spark, sf001, staged):
     def start(stream):
-        return q.start_session_changelog(stream, f"{staged}/history", f"{staged}/state", f"{staged}/ck")
+        return q.start_session_changelog(stream, f"{staged}/history", f"{staged}/state", f"{staged}/ck",
+                                         compact_every=3)
     two_runs(spark, sf001, staged, "raw_events", start)
     got = q.read_versions(spark, f"{staged}/history", schemas.SESSION_UPDATES)
     assert_same(got, duck_for(sf001).execute(changelog.SESSION_CHANGELOG_SQL).df())
@@ -155,11 +161,11 @@ def test_validate_stream_outputs_each_row_once(spark, sf001, staged):
 
 def test_keyed_records_and_ingest_streams(spark, sf001, staged):
     def keyed(stream):
-        return q.start_keyed_records(stream, schemas.TOPIC_PRODUCTS, f"{staged}/keyed", f"{staged}/ck1")
+        return q.start_keyed_records(stream, schemas.TOPIC_PRODUCTS, f"{staged}/keyed", f"{staged}/ck1",
+                                     compact_every=2)
     two_runs(spark, sf001, staged, "sink_records", keyed)
-    from clickpulse.sources import store
-    kept = store.read_version(spark, f"{staged}/keyed", schemas.SINK_RECORDS)
-    got = records.latest_products_from_records(kept.select(*schemas.SINK_RECORDS.fieldNames()))
+    got = records.latest_products_from_records(q.read_keyed_records(spark, f"{staged}/keyed",
+                                                                    schemas.TOPIC_PRODUCTS))
     expected = records.latest_products_from_records(tables.sink_records(spark, sf001))
     assert_same(got, expected.toPandas())
 
