@@ -324,22 +324,23 @@ def refresh_reports(updates: DataFrame, out_root: str, version: int, preset: str
                     now=None) -> None:
     """Recompute the four dashboard reports for a preset range ending ``now`` and write them.
 
-    The product versions are cached for the four reports of one refresh.
+    The newest version of each product is chosen once, and the versions in
+    range are cached for the four reports of one refresh.
     """
     start, end = reports.preset_range(preset, now if now is not None else reports.utc_now())
-    updates = updates.persist()
+    kept = reports.latest_in_range(updates, start, end).persist()
     try:
         outputs = {
-            "key_metrics": reports.key_metrics(updates, start, end),
-            "product_performance": reports.product_performance(updates, start, end),
-            "revenue_trend": reports.revenue_trend(updates, start, end),
-            "revenue_by_category": reports.revenue_by_category(updates, start, end),
+            "key_metrics": reports.key_totals(kept),
+            "product_performance": reports.performance(kept),
+            "revenue_trend": reports.trend(kept),
+            "revenue_by_category": reports.by_category(kept),
         }
         stamp = [F.lit(start).alias("range_start"), F.lit(end).alias("range_end")]
         for name, df in outputs.items():
             store.write_version(df.select(*stamp, "*"), f"{out_root}/{name}", version)
     finally:
-        updates.unpersist()
+        kept.unpersist()
 
 
 def start_dashboard_refresh(updates_stream: DataFrame, updates_table: Callable[[], DataFrame], out_root: str,

@@ -202,3 +202,23 @@ def test_late_rows_are_recorded(spark, sf001, staged):
     dropped = q.record_late_rows(spark, query, f"{staged}/late")
     assert spark.read.parquet(f"{staged}/late").first().rows_dropped_by_watermark == dropped
     assert dropped >= 0
+
+
+def test_dashboard_refresh_writes_four_reports(spark, sf001, staged):
+    import datetime as dt
+    from clickpulse.operators import reports
+    from clickpulse.sources import store
+    now = dt.datetime(2024, 1, 20, tzinfo=dt.timezone.utc)
+    stream = tables.read_stream(spark, sf001, "product_updates")
+    run(q.start_dashboard_refresh(stream, lambda: tables.product_updates(spark, sf001), f"{staged}/reports",
+                                  f"{staged}/ck", preset="last_7_days", clock=lambda: now,
+                                  trigger={"availableNow": True}))
+    updates = tables.product_updates(spark, sf001)
+    start, end = reports.preset_range("last_7_days", now)
+    for name, expected in [("key_metrics", reports.key_metrics(updates, start, end)),
+                           ("product_performance", reports.product_performance(updates, start, end)),
+                           ("revenue_trend", reports.revenue_trend(updates, start, end)),
+                           ("revenue_by_category", reports.revenue_by_category(updates, start, end))]:
+        root = f"{staged}/reports/{name}"
+        got = store.read_version(spark, root, spark.read.parquet(store.committed_path(spark, root, 0)).schema)
+        assert_same(got.drop("range_start", "range_end"), expected.toPandas())
