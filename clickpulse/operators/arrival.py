@@ -94,8 +94,9 @@ def running_totals(rows: DataFrame, keys: list[str], specs: list[Running], order
     before the row (NULL-safe), and always on a key's first row when the key
     has no ``initial`` state.  ``initial`` optionally gives per-key starting
     values (columns ``keys`` + spec names), e.g. totals carried over from
-    earlier micro-batches.  Output columns: ``keys``, ``order``, the specs, the
-    ``__before`` values and ``_changed``; one row per input row.
+    earlier micro-batches.  Output columns: ``keys``, ``order``, the ``carry``
+    columns passed through unchanged, the specs, the ``__before`` values and
+    ``_changed``; one row per input row.
     """
     gk: list[str] = []
     base = [order, *carry]
@@ -112,10 +113,10 @@ def running_totals(rows: DataFrame, keys: list[str], specs: list[Running], order
         block = seq_blocks(prepared, order, rows_per_block, max_blocks)
     prepared = prepared.withColumn("_b", block)
 
-    # the aggregates carried per spec: (column name, kind)
+    # the aggregates carried per spec: (column name, kind); a sum also counts its non-NULL inputs
     carried: list[tuple[str, str]] = []
     for s in specs:
-        carried.append((s.name, "count" if s.kind == "count" else s.kind))
+        carried.append((s.name, s.kind))
         if s.kind == "sum":
             carried.append((f"{s.name}__nn", "count"))
 
@@ -150,12 +151,10 @@ def running_totals(rows: DataFrame, keys: list[str], specs: list[Running], order
                                  .alias(f"_i_{s.name}__nn"))
         init = initial.select(*init_cols, F.lit(True).alias("_init"))
         blocks = blocks.join(init, on=gk, how="left")
+        # greatest/least skip NULLs; sums add with NULL as 0 and keep their non-NULL counts
         blocks = blocks.select(
             *gk, "_b", "_pre_rows", F.coalesce("_init", F.lit(False)).alias("_init"),
             *[_combine(kind, F.col(f"_i_{name}"), F.col(f"_pre_{name}")).alias(f"_pre_{name}")
-              if kind == "count" else
-              F.when(F.col(f"_pre_{name}").isNull(), F.col(f"_i_{name}"))
-               .otherwise(_combine(kind, F.col(f"_i_{name}"), F.col(f"_pre_{name}"))).alias(f"_pre_{name}")
               for name, kind in carried])
         has_init = F.col("_init")
     if not keys:
