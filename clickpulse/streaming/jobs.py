@@ -94,13 +94,14 @@ def stream_validate_events(spark: SparkSession, data_dir: str, max_files_per_tri
             .unionByName(bad.select("seq", "event_type", F.lit(False).alias("valid"), "violations")))
 
 
-def rollup_job(spark: SparkSession, data_dir: str, source: str = "event_log",
+def rollup_job(spark: SparkSession, data_dir: str, source: str = "raw_events",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The three continuous rollups from one event source, each with its own checkpoint.
 
-    ``source`` is ``event_log`` (JSON messages, decoded on the way) or
-    ``raw_events`` (typed events).  Returns one row per output table with
-    its row count.
+    ``source`` is ``raw_events``, the typed event table (which the decoding
+    stream keeps filled from the message log, so messages are decoded once),
+    or ``event_log``, the JSON messages decoded inside each of the three
+    queries.  Returns one row per output table with its row count.
     """
     root = job_dir(spark, "rollups")
 
