@@ -368,3 +368,57 @@ SELECT seq, coalesce(product_id, 'null') AS product_id, coalesce(product_name, '
        coalesce(revenue, 0.0) AS revenue, update_time
 FROM product_updates
 """
+
+_TOTALS = """CAST(coalesce(sum(coalesce(view_count, 0)), 0) AS BIGINT) AS total_views,
+       CAST(coalesce(sum(coalesce(cart_adds, 0)), 0) AS BIGINT) AS total_cart_adds,
+       CAST(coalesce(sum(coalesce(purchases, 0)), 0) AS BIGINT) AS total_purchases,
+       coalesce(sum(coalesce(revenue, 0.0)), 0.0) AS total_revenue"""
+
+
+def _between(start: str, end: str) -> str:
+    return f"update_time BETWEEN TIMESTAMPTZ '{start}+00' AND TIMESTAMPTZ '{end}+00'"
+
+
+KEY_METRICS_PRESETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS preset, TIMESTAMPTZ '{start}+00' AS range_start, TIMESTAMPTZ '2024-01-31 00:00:00+00' AS range_end, "
+    f"{_TOTALS} FROM {_LATEST} WHERE {_between(start, '2024-01-31 00:00:00')}"
+    for name, start in [("last_24_hours", "2024-01-30 00:00:00"), ("last_7_days", "2024-01-24 00:00:00"),
+                        ("last_30_days", "2024-01-01 00:00:00")])
+
+KEY_METRICS_CUSTOM_DATES_SQL = f"""
+SELECT TIMESTAMPTZ '2024-01-10 00:00:00+00' AS range_start, TIMESTAMPTZ '2024-01-12 23:59:59.999+00' AS range_end,
+       {_TOTALS}
+FROM {_LATEST} WHERE {_between('2024-01-10 00:00:00', '2024-01-12 23:59:59.999')}
+"""
+
+_TOP = """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_name, product_category) AS INTEGER) AS rank, *
+FROM ({performance})
+ORDER BY rank LIMIT 10
+"""
+TOP_PRODUCTS_SQL = _TOP.format(performance=PRODUCT_PERFORMANCE_SQL)
+TOP_PRODUCTS_LAST_30_DAYS_SQL = _TOP.format(performance=_PERFORMANCE.format(
+    source=_LATEST, range=_between("2024-01-01 00:00:00", "2024-01-31 00:00:00")))
+
+REVENUE_TREND_CAPPED_SQL = f"SELECT * FROM ({REVENUE_TREND_HISTORY_SQL}) ORDER BY time_bucket LIMIT 10"
+
+REVENUE_TOTALS_SQL = f"""
+SELECT coalesce((SELECT sum(revenue) FROM ({REVENUE_TREND_SQL})), 0.0) AS trend_total,
+       coalesce((SELECT sum(revenue) FROM ({REVENUE_BY_CATEGORY_SQL})), 0.0) AS category_total
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+SELECT *, revenue / nullif(sum(revenue) OVER (), 0) * 100 AS share_pct FROM ({REVENUE_BY_CATEGORY_SQL})
+"""
+
+TREND_TIME_LABELS_SQL = f"""
+SELECT time_bucket, strftime(time_bucket AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS minute_label,
+       strftime(time_bucket AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS second_label
+FROM ({REVENUE_TREND_SQL})
+"""
+
+FORMAT_KEY_METRICS_SQL = f"""
+SELECT format('{{:,}}', total_views) AS views_text, format('{{:,}}', total_cart_adds) AS cart_adds_text,
+       format('{{:,}}', total_purchases) AS purchases_text, '$' || format('{{:,.2f}}', total_revenue) AS revenue_text
+FROM ({KEY_METRICS_SQL})
+"""

@@ -315,3 +315,23 @@ def category_revenue_share(spark, data_dir, start=reports.DEFAULT_START, end=rep
 
 def trend_time_labels(spark, data_dir, start=reports.DEFAULT_START, end=reports.DEFAULT_END):
     return reports.trend_time_labels(_updates(spark, data_dir), start, end)
+
+
+# Equivalent SQL of the jobs that read the message log or the topic records.
+def _over_decoded_log(sql: str) -> str:
+    return f"WITH raw_events AS ({event_log.DECODE_EVENT_LOG_SQL}) SELECT * FROM ({sql})"
+
+
+PRODUCT_ANALYTICS_FROM_LOG_SQL = _over_decoded_log(rollups.PRODUCT_ANALYTICS_SQL)
+ACTIVE_USERS_FROM_LOG_SQL = _over_decoded_log(rollups.ACTIVE_USERS_PER_MINUTE_SQL)
+USER_SESSIONS_FROM_LOG_SQL = _over_decoded_log(rollups.USER_SESSIONS_LATEST_SQL)
+_SERVED_RANGE = "update_time BETWEEN TIMESTAMPTZ '2024-01-08 00:00:00+00' AND TIMESTAMPTZ '2024-01-14 23:59:59.999+00'"
+KEY_METRICS_FROM_RECORDS_SQL = f"""
+SELECT CAST(coalesce(sum(view_count), 0) AS BIGINT) AS total_views,
+       CAST(coalesce(sum(cart_adds), 0) AS BIGINT) AS total_cart_adds,
+       CAST(coalesce(sum(purchases), 0) AS BIGINT) AS total_purchases,
+       coalesce(sum(revenue), 0.0) AS total_revenue
+FROM ({records.PRODUCT_RECORDS_SQL}) WHERE {_SERVED_RANGE}
+"""
+PRODUCT_PERFORMANCE_FROM_RECORDS_SQL = reports._PERFORMANCE.format(
+    source=f"({records.PRODUCT_RECORDS_SQL})", range=_SERVED_RANGE)

@@ -64,3 +64,45 @@ def decode_event_log(log: DataFrame) -> DataFrame:
     once).
     """
     return decode_messages(log.select("seq", "payload").dropDuplicates(["seq"]))
+
+
+def _field(name: str) -> str:
+    return f"json_extract_string(payload, '$.{name}')"
+
+
+def _decimal(name: str) -> str:
+    text = _field(name)
+    return (f"CASE WHEN regexp_full_match({text}, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
+            f"THEN TRY_CAST(trim({text}) AS DOUBLE) END")
+
+
+def _integer(name: str) -> str:
+    text = _field(name)
+    return f"CASE WHEN regexp_full_match({text}, '\\s*[+-]?\\d+\\s*') THEN TRY_CAST(trim({text}) AS INTEGER) END"
+
+
+def _event_time() -> str:
+    text = _field("event_timestamp")
+    whole = f"try_strptime(substr({text}, 1, 19), '%Y-%m-%dT%H:%M:%S')"
+    millis = f"CAST(rpad(regexp_extract({text}, '\\.(\\d{{1,3}})', 1), 3, '0') AS INTEGER)"
+    return (f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?') "
+            f"THEN ({whole} + to_milliseconds({millis})) AT TIME ZONE 'UTC' END")
+
+
+_TEXT_FIELDS = ["event_id", "event_type", "user_id", "session_id", "device_type", "os", "browser", "location",
+                "page_url", "referrer_url", "product_id", "product_name", "product_category"]
+
+# Equivalent SQL over the event_log view: one row per seq whose payload is a JSON object
+# (a trailing comma before the closing brace makes the text invalid JSON).
+DECODE_EVENT_LOG_SQL = f"""
+SELECT seq,
+       {_field('event_id')} AS event_id, {_event_time()} AS event_timestamp,
+       {', '.join(f"{_field(n)} AS {n}" for n in _TEXT_FIELDS[1:10])},
+       {_decimal('time_spent')} AS time_spent,
+       {', '.join(f"{_field(n)} AS {n}" for n in _TEXT_FIELDS[10:])},
+       {_decimal('price')} AS price, {_integer('quantity')} AS quantity,
+       {_decimal('total_amount')} AS total_amount, {_field('order_id')} AS order_id
+FROM event_log
+WHERE try(json_valid(payload)) AND json_type(payload) = 'OBJECT' AND NOT regexp_matches(payload, ',\s*}}\s*$')
+QUALIFY row_number() OVER (PARTITION BY seq) = 1
+"""

@@ -157,3 +157,101 @@ def latest_sessions_from_records(records: DataFrame) -> DataFrame:
                         _conform_count(F.col("v.cart_adds")).alias("cart_adds"),
                         _conform_count(F.col("v.purchases")).alias("purchases"),
                         _conform_amount(F.col("v.total_spent")).alias("total_spent")))
+
+
+# Equivalent SQL over the sink_records view (times read as UTC text).
+_OBJECT = "try(json_valid(record_value)) AND json_type(record_value) = 'OBJECT'"
+
+
+def _text(field: str, source: str = "record_value") -> str:
+    return f"json_extract_string({source}, '$.{field}')"
+
+
+def _count(field: str) -> str:
+    return f"coalesce(TRY_CAST(trim({_text(field)}) AS BIGINT), 0)"
+
+
+def _time(field: str, source: str = "record_value") -> str:
+    return f"(try_strptime({_text(field, source)}, '%Y-%m-%d %H:%M:%S.%g') AT TIME ZONE 'UTC')"
+
+
+PRODUCT_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT seq,
+         coalesce({_text('product_id')}, 'null') AS product_id,
+         coalesce({_text('product_name')}, 'null') AS product_name,
+         coalesce({_text('product_category')}, 'null') AS product_category,
+         {_count('view_count')} AS view_count, {_count('cart_adds')} AS cart_adds,
+         {_count('purchases')} AS purchases,
+         coalesce(TRY_CAST({_text('revenue')} AS DOUBLE), 0.0) AS revenue,
+         {_time('update_time')} AS update_time
+  FROM sink_records WHERE topic = 'product-analytics' AND {_OBJECT})
+WHERE update_time IS NOT NULL
+"""
+
+SESSION_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT seq,
+         coalesce({_text('session_id')}, 'null') AS session_id,
+         coalesce({_text('user_id')}, 'null') AS user_id,
+         {_time('session_start')} AS session_start, {_time('session_end')} AS session_end,
+         {_count('page_views')} AS page_views, {_count('product_views')} AS product_views,
+         {_count('cart_adds')} AS cart_adds, {_count('purchases')} AS purchases,
+         coalesce(TRY_CAST({_text('total_spent')} AS DOUBLE), 0.0) AS total_spent
+  FROM sink_records WHERE topic = 'user-session-analytics' AND {_OBJECT})
+WHERE session_start IS NOT NULL
+"""
+
+ACTIVE_USER_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT seq, {_time('window_start')} AS window_start, {_time('window_end')} AS window_end,
+         {_count('active_users')} AS active_users
+  FROM sink_records WHERE topic = 'active-users-per-minute' AND {_OBJECT})
+WHERE window_start IS NOT NULL
+"""
+
+LATEST_PRODUCTS_FROM_RECORDS_SQL = f"""
+WITH c AS (
+  SELECT {_text('product_id', 'record_key')} AS key, seq, record_value
+  FROM sink_records
+  WHERE topic = 'product-analytics' AND (record_value IS NULL OR {_OBJECT})),
+l AS (
+  SELECT * FROM c WHERE key IS NOT NULL QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)
+SELECT key AS product_id, seq,
+       coalesce({_text('product_name')}, 'null') AS product_name,
+       coalesce({_text('product_category')}, 'null') AS product_category,
+       {_count('view_count')} AS view_count, {_count('cart_adds')} AS cart_adds,
+       {_count('purchases')} AS purchases,
+       coalesce(TRY_CAST({_text('revenue')} AS DOUBLE), 0.0) AS revenue,
+       {_time('update_time')} AS update_time
+FROM l WHERE record_value IS NOT NULL
+"""
+
+LATEST_SESSIONS_FROM_RECORDS_SQL = f"""
+WITH c AS (
+  SELECT {_text('session_id', 'record_key')} AS key, seq, record_value
+  FROM sink_records
+  WHERE topic = 'user-session-analytics' AND (record_value IS NULL OR {_OBJECT})),
+l AS (
+  SELECT * FROM c WHERE key IS NOT NULL QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)
+SELECT key AS session_id, seq,
+       coalesce({_text('user_id')}, 'null') AS user_id,
+       {_time('session_start')} AS session_start, {_time('session_end')} AS session_end,
+       {_count('page_views')} AS page_views, {_count('product_views')} AS product_views,
+       {_count('cart_adds')} AS cart_adds, {_count('purchases')} AS purchases,
+       coalesce(TRY_CAST({_text('total_spent')} AS DOUBLE), 0.0) AS total_spent
+FROM l WHERE record_value IS NOT NULL
+"""
+
+LATEST_ACTIVE_USER_WINDOWS_SQL = f"""
+WITH c AS (
+  SELECT {_time('window_start', 'record_key')} AS window_start, {_time('window_end', 'record_key')} AS window_end,
+         seq, record_value
+  FROM sink_records
+  WHERE topic = 'active-users-per-minute' AND (record_value IS NULL OR {_OBJECT})),
+l AS (
+  SELECT * FROM c WHERE window_start IS NOT NULL AND window_end IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY window_start, window_end ORDER BY seq DESC) = 1)
+SELECT window_start, window_end, TRY_CAST(trim({_text('active_users')}) AS BIGINT) AS active_users, seq
+FROM l WHERE record_value IS NOT NULL
+"""
