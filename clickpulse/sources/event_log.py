@@ -103,6 +103,6 @@ SELECT seq,
        {_decimal('price')} AS price, {_integer('quantity')} AS quantity,
        {_decimal('total_amount')} AS total_amount, {_field('order_id')} AS order_id
 FROM event_log
-WHERE try(json_valid(payload)) AND json_type(payload) = 'OBJECT' AND NOT regexp_matches(payload, ',\s*}}\s*$')
+WHERE try(json_valid(payload)) AND json_type(payload) = 'OBJECT' AND NOT regexp_matches(payload, ',\\s*}}\\s*$')
 QUALIFY row_number() OVER (PARTITION BY seq) = 1
 """
