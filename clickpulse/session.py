@@ -11,13 +11,19 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "clickpulse",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     Event times are instants and every report is defined in UTC, so the
     session time zone is pinned.  AQE stays on so shuffle partitions are
-    coalesced and skewed join partitions are split at run time.
+    coalesced and skewed join partitions are split at run time.  Streaming
+    state of the product and session rollups never expires, so it is kept in
+    RocksDB (on local disk, checkpointed to the shared folder) rather than on
+    the JVM heap; a checkpoint keeps the provider it was started with.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "clickpulse",
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     return builder.getOrCreate()
 
 
