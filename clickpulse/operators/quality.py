@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpulse import schemas
 from clickpulse.functions.events import (ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PRODUCT_VIEW, PURCHASE,
@@ -46,6 +47,12 @@ def validate_events(events: DataFrame) -> DataFrame:
     return validate(events).select("seq", "event_type", "valid", "violations")
 
 
+def validated_schema(events_schema: T.StructType) -> T.StructType:
+    """Events plus their violations and the ``valid`` flag the validated table is partitioned by."""
+    return T.StructType(events_schema.fields + [T.StructField("violations", T.ArrayType(T.StringType())),
+                                                T.StructField("valid", T.BooleanType())])
+
+
 def split_valid(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean events, quarantined events with their violations)."""
     checked = validate(events)

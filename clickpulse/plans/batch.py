@@ -71,10 +71,9 @@ def session_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- event quality ------------------------------------------------------------------------
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract check of every event; writes the clean and quarantine tables."""
+    """Contract check of every event; writes the validated table (clean and quarantine parts)."""
     events = tables.raw_events(spark, data_dir)
-    root = job_dir(spark, "validated")
-    return jobs.validate_job(spark, events, f"{root}/clean", f"{root}/quarantine")
+    return jobs.validate_job(spark, events, job_dir(spark, "validated"))
 
 
 def project_basic_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,19 +73,29 @@ def upsert_versions(spark: SparkSession, batch: DataFrame, table_root: str, keys
     return write_table(merged, table_root, spark, schema, version)
 
 
-def validate_job(spark: SparkSession, events: DataFrame, clean_root: str, quarantine_root: str) -> DataFrame:
-    """Write valid events to the clean table and invalid ones, with violations, to quarantine."""
-    checked = quality.validate(events).persist()
-    try:
-        version = max(store.next_version(spark, clean_root), store.next_version(spark, quarantine_root))
-        clean = write_table(checked.where("valid").select(*events.columns), clean_root, spark, version=version)
-        bad = write_table(checked.where(~F.col("valid")).select(*events.columns, "violations"),
-                          quarantine_root, spark, version=version)
-    finally:
-        checked.unpersist()
-    return (clean.select("seq", "event_type", F.lit(True).alias("valid"),
-                         F.array().cast("array<string>").alias("violations"))
-            .unionByName(bad.select("seq", "event_type", F.lit(False).alias("valid"), "violations")))
+def validate_job(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Check every event and write the validated table in one pass.
+
+    The table is partitioned by ``valid``: ``valid=true`` is the clean table,
+    ``valid=false`` the quarantine with each event's violations.  One scan
+    and one write produce both, with nothing cached.  Returns (seq,
+    event_type, valid, violations) of the written table.
+    """
+    version = store.next_version(spark, root)
+    store.write_version(quality.validate(events), root, version, partition_by=["valid"])
+    written = store.read_version(spark, root, quality.validated_schema(events.schema), version)
+    return written.select("seq", "event_type", "valid", "violations")
+
+
+def clean_events(spark: SparkSession, root: str, events_schema) -> DataFrame:
+    """The clean part of the newest validated table (partition pruning on ``valid``)."""
+    return (store.read_version(spark, root, quality.validated_schema(events_schema))
+            .where(F.col("valid")).drop("valid", "violations"))
+
+
+def quarantined_events(spark: SparkSession, root: str, events_schema) -> DataFrame:
+    """The quarantined part of the newest validated table, with violations."""
+    return store.read_version(spark, root, quality.validated_schema(events_schema)).where(~F.col("valid")).drop("valid")
 
 
 def history_job(spark: SparkSession, versions: DataFrame, history_root: str) -> DataFrame:

@@ -72,10 +72,17 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return versions[-1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as a new attempt of version ``version``; returns the attempt folder."""
+def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt of version ``version``; returns the attempt folder.
+
+    ``partition_by`` splits the version into one sub-folder per value, in the
+    same single write.
+    """
     path = f"{version_path(root, version)}/{ATTEMPT}{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -90,11 +97,17 @@ def read_version(spark: SparkSession, root: str, schema, version: int | None = N
 
 
 def read_all_versions(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """Every committed version of an append-only table together (one attempt each)."""
+    """Every committed version of an append-only table together (one attempt each).
+
+    The table folder is the base path, so versions written with partition
+    sub-folders read as one table; the version and attempt folder names are
+    dropped.
+    """
     paths = [committed_path(spark, root, v) for v in committed_versions(spark, root)]
     if not paths:
         return None
-    return spark.read.schema(schema).parquet(*paths)
+    return (spark.read.schema(schema).option("basePath", root.rstrip("/")).parquet(*paths)
+            .select(*schema.fieldNames()))
 
 
 def next_version(spark: SparkSession, root: str) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse import schemas
-from clickpulse.operators import reports
+from clickpulse.operators import quality, reports
 from clickpulse.session import job_dir
 from clickpulse.sources import event_log, records, store, tables
 from clickpulse.streaming import queries as q
@@ -81,17 +81,12 @@ def stream_decode_event_log(spark: SparkSession, data_dir: str, max_files_per_tr
 
 
 def stream_validate_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Contract check as events stream in: (seq, event_type, valid, violations) over both outputs."""
+    """Contract check as events stream in: (seq, event_type, valid, violations) over clean and quarantine."""
     root = job_dir(spark, "stream_validated")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
-    _await(q.start_validate_events(events, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint"))
-    clean = q.read_versions(spark, f"{root}/clean", schemas.RAW_EVENTS)
-    quarantine_schema = T.StructType(schemas.RAW_EVENTS.fields
-                                     + [T.StructField("violations", T.ArrayType(T.StringType()))])
-    bad = q.read_versions(spark, f"{root}/quarantine", quarantine_schema)
-    return (clean.select("seq", "event_type", F.lit(True).alias("valid"),
-                         F.array().cast("array<string>").alias("violations"))
-            .unionByName(bad.select("seq", "event_type", F.lit(False).alias("valid"), "violations")))
+    _await(q.start_validate_events(events, f"{root}/table", f"{root}/checkpoint"))
+    validated = q.read_versions(spark, f"{root}/table", quality.validated_schema(schemas.RAW_EVENTS))
+    return validated.select("seq", "event_type", "valid", "violations")
 
 
 def rollup_job(spark: SparkSession, data_dir: str, source: str = "raw_events",

@@ -286,22 +286,21 @@ def start_decode_event_log(log: DataFrame, out_dir: str, checkpoint: str,
     return _writer(decoded, checkpoint, trigger).outputMode("append").format("parquet").start(out_dir)
 
 
-def _validate_batch(clean_root: str, quarantine_root: str) -> Callable[[DataFrame, int], None]:
+def _validate_batch(root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = quality.validate(batch).persist()
-        try:
-            store.write_version(checked.where("valid").drop("valid", "violations"), clean_root, batch_id)
-            store.write_version(checked.where(~F.col("valid")).drop("valid"), quarantine_root, batch_id)
-        finally:
-            checked.unpersist()
+        store.write_version(quality.validate(batch), root, batch_id, partition_by=["valid"])
     return write
 
 
-def start_validate_events(events: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str,
+def start_validate_events(events: DataFrame, root: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Pass valid events to the clean table and quarantine the others with their violations."""
-    return (_writer(events, checkpoint, trigger)
-            .foreachBatch(_validate_batch(clean_root, quarantine_root)).start())
+    """Pass valid events on and quarantine the others, each micro-batch in one partitioned write.
+
+    ``valid=true`` under each batch version is the clean stream and
+    ``valid=false`` the quarantine with violations; a re-run batch writes the
+    same version again, so every event lands exactly once.
+    """
+    return _writer(events, checkpoint, trigger).foreachBatch(_validate_batch(root)).start()
 
 
 # --- output-topic ingestion -----------------------------------------------------------------

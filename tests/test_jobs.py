@@ -70,10 +70,14 @@ def test_upserting_a_log_in_batches_equals_latest(spark, sf001):
 def test_validate_job_splits_clean_and_quarantine(spark, sf001):
     root = job_dir(spark, "validate-test")
     events = tables.raw_events(spark, sf001)
-    out = jobs.validate_job(spark, events, f"{root}/clean", f"{root}/bad")
+    out = jobs.validate_job(spark, events, root)
     assert_same(out, quality.validate_events(events).toPandas())
-    clean = store.read_version(spark, f"{root}/clean", events.schema)
+    clean = jobs.clean_events(spark, root, events.schema)
+    assert clean.columns == events.columns
     assert clean.count() == quality.validate_events(events).where("valid").count()
+    bad = jobs.quarantined_events(spark, root, events.schema)
+    assert bad.where(F.size("violations") == 0).count() == 0
+    assert "PartitionFilters: [isnotnull(valid" in bad._jdf.queryExecution().executedPlan().toString()
 
 
 def test_serving_sql_binds_named_parameters(spark, sf001):

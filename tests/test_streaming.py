@@ -147,16 +147,12 @@ def test_decode_stream_drops_redelivered_records(spark, sf001, staged):
 
 def test_validate_stream_outputs_each_row_once(spark, sf001, staged):
     def start(stream):
-        return q.start_validate_events(stream, f"{staged}/clean", f"{staged}/bad", f"{staged}/ck")
+        return q.start_validate_events(stream, f"{staged}/validated", f"{staged}/ck")
     two_runs(spark, sf001, staged, "raw_events", start)
-    clean = q.read_versions(spark, f"{staged}/clean", schemas.RAW_EVENTS)
-    from pyspark.sql import types as T
-    bad_schema = T.StructType(schemas.RAW_EVENTS.fields + [T.StructField("violations", T.ArrayType(T.StringType()))])
-    bad = q.read_versions(spark, f"{staged}/bad", bad_schema)
-    expected = rows_of(quality.validate_events(tables.raw_events(spark, sf001)))
-    assert clean.count() == int(expected.valid.sum())
-    assert bad.count() == int((~expected.valid).sum())
-    assert clean.select("seq").union(bad.select("seq")).distinct().count() == len(expected)
+    validated = q.read_versions(spark, f"{staged}/validated", quality.validated_schema(schemas.RAW_EVENTS))
+    expected = quality.validate_events(tables.raw_events(spark, sf001))
+    assert_same(validated.select("seq", "event_type", "valid", "violations"), expected.toPandas())
+    assert validated.select("seq").distinct().count() == validated.count()
 
 
 def test_keyed_records_and_ingest_streams(spark, sf001, staged):
