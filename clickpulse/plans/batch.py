@@ -108,12 +108,10 @@ def decode_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode typed events as producer JSON and publish them to a folder of text files."""
+    """Encode typed events as producer JSON, publish them to a folder of text files, return (seq, message)."""
     messages = encode.encode_events(tables.raw_events(spark, data_dir))
-    out = job_dir(spark, "event_topic")
-    written = jobs.write_table(messages, out, spark)
-    encode.publish_text(written, f"{out}/text")
-    return written
+    encode.publish_text(messages, job_dir(spark, "event_topic"))
+    return messages
 
 
 def _decoded_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +141,8 @@ def backfill_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- publishing the rollups ---------------------------------------------------------------
 
 def _publish(spark: SparkSession, encoded: DataFrame, name: str) -> DataFrame:
-    out = job_dir(spark, name)
-    written = jobs.write_table(encoded, out, spark)
-    encode.publish_text(written.select(F.to_json(F.struct("record_key", "record_value")).alias("message")),
-                        f"{out}/text")
-    return written
+    """Publish key/value records to a topic folder (one committed write) and return them as published."""
+    return jobs.write_table(encoded, job_dir(spark, name), spark)
 
 
 def publish_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

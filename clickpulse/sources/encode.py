@@ -65,6 +65,12 @@ def publish_text(messages: DataFrame, path: str, column: str = "message") -> Non
     messages.select(F.col(column).alias("value")).write.mode("append").text(path)
 
 
+def publish_records_text(records: DataFrame, path: str) -> None:
+    """Publish key/value records to a folder, one JSON line {"key": ..., "value": ...} per record."""
+    line = F.to_json(F.struct(F.col("record_key").alias("key"), F.col("record_value").alias("value")), KEEP_NULLS)
+    records.select(line.alias("value")).write.mode("append").text(path)
+
+
 def publish_kafka(records: DataFrame, servers: str, topic: str,
                   key: str | None = "record_key", value: str = "record_value") -> None:
     """Publish records to a Kafka topic; needs the Spark Kafka connector on the classpath."""
