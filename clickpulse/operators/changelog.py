@@ -119,6 +119,8 @@ def session_changelog(events: DataFrame, **block_options) -> DataFrame:
     return versions.where("_changed").select("seq", *schemas.SESSION_COLUMNS)
 
 
+# Running sums in SQL windows may be added in a different order from row to row, so
+# money is compared rounded to 1e-6 when deciding whether a version changed.
 PRODUCT_CHANGELOG_SQL = """
 WITH r AS (
   SELECT seq, product_id, event_type, event_id, product_name, product_category,
@@ -139,7 +141,8 @@ v AS (
          max(t) OVER w AS update_time
   FROM r WINDOW w AS (PARTITION BY product_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 c AS (
-  SELECT *, lag(struct_pack(product_name, product_category, view_count, cart_adds, purchases, revenue, update_time))
+  SELECT *, lag(struct_pack(product_name, product_category, view_count, cart_adds, purchases,
+                             revenue := round(revenue, 6), update_time))
             OVER (PARTITION BY product_id ORDER BY seq) AS prev,
             row_number() OVER (PARTITION BY product_id ORDER BY seq) AS rn
   FROM v)
@@ -147,7 +150,7 @@ SELECT seq, product_id, product_name, product_category, CAST(view_count AS BIGIN
        CAST(cart_adds AS BIGINT) AS cart_adds, CAST(purchases AS BIGINT) AS purchases, revenue, update_time
 FROM c
 WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(product_name, product_category, view_count, cart_adds,
-                                                  purchases, revenue, update_time)
+                                                  purchases, revenue := round(revenue, 6), update_time)
 """
 
 SESSION_CHANGELOG_SQL = """
@@ -163,7 +166,8 @@ WITH v AS (
   FROM raw_events WHERE session_id IS NOT NULL
   WINDOW w AS (PARTITION BY session_id, user_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 c AS (
-  SELECT *, lag(struct_pack(session_start, session_end, page_views, product_views, cart_adds, purchases, total_spent))
+  SELECT *, lag(struct_pack(session_start, session_end, page_views, product_views, cart_adds, purchases,
+                             total_spent := round(total_spent, 6)))
             OVER (PARTITION BY session_id, user_id ORDER BY seq) AS prev,
             row_number() OVER (PARTITION BY session_id, user_id ORDER BY seq) AS rn
   FROM v)
@@ -171,5 +175,5 @@ SELECT seq, session_id, user_id, session_start, session_end, page_views, product
        total_spent
 FROM c
 WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(session_start, session_end, page_views, product_views,
-                                                  cart_adds, purchases, total_spent)
+                                                  cart_adds, purchases, total_spent := round(total_spent, 6))
 """
