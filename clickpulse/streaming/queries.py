@@ -8,6 +8,12 @@ committed files in its own log) or ``foreachBatch`` writers keyed by the
 micro-batch id, whose re-run after a failure writes the same version again
 (``sources.store``), so readers never see a batch twice.
 
+Upserted tables (products, sessions, keyed topic records) are kept as their
+append-only history plus periodic snapshots (``sources.keyed``): a batch writes
+only its own versions, and readers take the newest version per key.  The
+per-event histories continue each key's running totals from the newest
+version the history already holds for it.
+
 Streams are expected in arrival (``seq``) order across micro-batches, as a log
 or a folder of files written in order delivers them.
 """
