@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse import schemas
-from clickpulse.operators import (changelog, diagnostics, lateness, latest, quality, reports,
-                                  rollups)
+from clickpulse.operators import diagnostics, lateness, latest, quality, reports, rollups
 from clickpulse.plans import jobs
 from clickpulse.session import job_dir
 from clickpulse.sources import encode, event_log, records, tables

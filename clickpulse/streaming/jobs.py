@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickpulse import schemas
 from clickpulse.operators import quality, reports

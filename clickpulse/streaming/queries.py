@@ -31,7 +31,7 @@ from clickpulse import schemas
 from clickpulse.functions.events import (ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is_type,
                                          names_product, purchase_amount)
 from clickpulse.functions.time import to_millis
-from clickpulse.operators import changelog, latest, quality, reports, rollups
+from clickpulse.operators import changelog, quality, reports, rollups
 from clickpulse.sources import event_log, keyed, records, store
 
 WATERMARK = "5 seconds"
