@@ -45,8 +45,9 @@ def test_user_sessions_latest_keeps_last_writer(spark):
     assert out[out.session_id == "s3"].iloc[0].user_id == "u5"
 
 
-def test_approx_active_users_within_bound(spark, sf001):
-    events = tables.raw_events(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir", "sf01"])
+def test_approx_active_users_within_bound(spark, request, folder):
+    events = tables.raw_events(spark, request.getfixturevalue(folder))
     exact = rollups.active_users_per_minute(events).withColumnRenamed("active_users", "exact")
     approx = rollups.approx_active_users_per_minute(events)
     joined = rows_of(approx.join(exact, ["window_start", "window_end"], "full_outer"))
