@@ -36,9 +36,11 @@ def test_changelogs_do_not_depend_on_block_size(spark, sf001, rows_per_block):
                 con.execute(changelog.SESSION_CHANGELOG_SQL).df())
 
 
-def test_changelogs_match_equivalent_sql_on_odd_rows(spark, odd_dir):
-    events = tables.raw_events(spark, odd_dir)
-    con = duck_for(odd_dir)
+@pytest.mark.parametrize("folder", ["odd_dir", "sf01"])
+def test_changelogs_match_equivalent_sql_on_more_rows(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    events = tables.raw_events(spark, path)
+    con = duck_for(path)
     assert_same(changelog.product_changelog(events, rows_per_block=50), con.execute(changelog.PRODUCT_CHANGELOG_SQL).df())
     assert_same(changelog.session_changelog(events, rows_per_block=50), con.execute(changelog.SESSION_CHANGELOG_SQL).df())
 
@@ -69,7 +71,7 @@ def sequential_late_flags(events: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["seq", "user_id", "window_start", "late", "delay"])
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir", "sf01"])
 def test_late_drop_equals_sequential_replay(spark, request, folder):
     path = request.getfixturevalue(folder)
     events = tables.raw_events(spark, path)
