@@ -218,3 +218,12 @@ def test_dashboard_refresh_writes_four_reports(spark, sf001, staged):
         root = f"{staged}/reports/{name}"
         got = store.read_version(spark, root, spark.read.parquet(store.committed_path(spark, root, 0)).schema)
         assert_same(got.drop("range_start", "range_end"), expected.toPandas())
+
+
+def test_product_changelog_stream_on_odd_rows(spark, odd_dir, staged):
+    def start(stream):
+        return q.start_product_changelog(stream, f"{staged}/history", f"{staged}/state", f"{staged}/ck",
+                                         compact_every=3)
+    two_runs(spark, odd_dir, staged, "raw_events", start)
+    got = q.read_versions(spark, f"{staged}/history", schemas.PRODUCT_UPDATES)
+    assert_same(got, duck_for(odd_dir).execute(changelog.PRODUCT_CHANGELOG_SQL).df())
