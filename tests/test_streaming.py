@@ -227,3 +227,12 @@ def test_product_changelog_stream_on_odd_rows(spark, odd_dir, staged):
     two_runs(spark, odd_dir, staged, "raw_events", start)
     got = q.read_versions(spark, f"{staged}/history", schemas.PRODUCT_UPDATES)
     assert_same(got, duck_for(odd_dir).execute(changelog.PRODUCT_CHANGELOG_SQL).df())
+
+
+def test_session_changelog_stream_on_odd_rows(spark, odd_dir, staged):
+    def start(stream):
+        return q.start_session_changelog(stream, f"{staged}/history", f"{staged}/state", f"{staged}/ck",
+                                         compact_every=2)
+    two_runs(spark, odd_dir, staged, "raw_events", start)
+    got = q.read_versions(spark, f"{staged}/history", schemas.SESSION_UPDATES)
+    assert_same(got, duck_for(odd_dir).execute(changelog.SESSION_CHANGELOG_SQL).df())
