@@ -236,3 +236,13 @@ def test_session_changelog_stream_on_odd_rows(spark, odd_dir, staged):
     two_runs(spark, odd_dir, staged, "raw_events", start)
     got = q.read_versions(spark, f"{staged}/history", schemas.SESSION_UPDATES)
     assert_same(got, duck_for(odd_dir).execute(changelog.SESSION_CHANGELOG_SQL).df())
+
+
+def test_product_table_stream_on_odd_rows(spark, odd_dir, staged):
+    def start(stream):
+        return q.start_product_analytics(stream, f"{staged}/products", f"{staged}/history", f"{staged}/ck",
+                                         compact_every=2)
+    two_runs(spark, odd_dir, staged, "raw_events", start)
+    got = q.read_table(spark, f"{staged}/products", f"{staged}/history", ["product_id"], q.PRODUCT_TABLE,
+                       schemas.PRODUCT_COLUMNS)
+    assert_same(got, duck_for(odd_dir).execute(rollups.PRODUCT_ANALYTICS_SQL).df())
