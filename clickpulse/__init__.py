@@ -17,6 +17,9 @@ Layout:
   versions, arrival-order running totals, lateness, audits, reports)
 * ``plans``      whole batch jobs over a folder of tables
 * ``streaming``  Structured Streaming jobs with checkpoints
+
+``python -m clickpulse list`` names every job that runs over a folder of
+tables, and ``python -m clickpulse <job> <folder>`` runs one.
 """
 
 __all__ = ["session", "schemas"]
