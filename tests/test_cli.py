@@ -15,3 +15,12 @@ def test_list_prints_names(capsys):
     main(["list"])
     printed = capsys.readouterr().out.split()
     assert printed == sorted(available())
+
+
+def test_run_writes_parquet(spark, sf001):
+    import os
+    from clickpulse.session import job_dir
+    out = os.path.join(job_dir(spark, "cli-test"), "top")
+    main(["top_products", sf001, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns[0] == "rank" and 0 < written.count() <= 10
