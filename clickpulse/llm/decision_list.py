@@ -27,7 +27,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     word that equal an earlier line; ``n_repeat_words``, words in five-word
     windows that the text holds more than once, the first time included.
     """
-    words, windows, ordered, places = "_words", "_windows", "_ordered", "_places"
+    words, hashes, windows, ordered, places = "_words", "_hashes", "_windows", "_ordered", "_places"
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(f"[^{_GAP}]"))
 
@@ -36,12 +36,13 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     counted = docs.withColumn(words, F.filter(F.split(whole, f"[{_GAP}]+"), lambda word: word != "")).withColumns({
         "n_words": number(F.size(words)), "word_chars": number(F.length(F.array_join(words, ""))),
-        "n_symbols": number(F.length(whole) - F.length(F.translate(whole, "#*$%&|<>", ""))),
-        "n_capitals": number(F.length(whole) - F.length(F.translate(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))),
+        "n_symbols": number(F.regexp_count(whole, F.lit(r"[#*$%&|<>]"))),
+        "n_capitals": number(F.regexp_count(whole, F.lit("[A-Z]"))),
         "n_dup_lines": number(F.size(lines) - F.size(F.array_distinct(lines))),
-        windows: F.when(F.size(words) >= WINDOW, F.transform(
-            F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)), lambda place: F.xxhash64(F.slice(words, place, WINDOW))))
-        .otherwise(F.array().cast("array<bigint>"))}).drop(words, text)
+        hashes: F.transform(words, lambda word: F.xxhash64(word))}).drop(words, text)
+    counted = counted.withColumn(windows, F.transform(
+        F.slice(hashes, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0))),
+        lambda value, place: F.xxhash64(value, *[F.get(hashes, place + step) for step in range(1, WINDOW)]))).drop(hashes)
     # equal windows are neighbours once sorted; most texts have none and skip this
     ordered_windows = F.sort_array(F.transform(windows, lambda value, place: F.struct(value.alias("value"), place.alias("place"))))
     none = F.array().cast("array<struct<value:bigint,place:int>>")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import byte_bpe, decision_list, language_id, packing, quality_grades, secret_scan, url_filter, warc
+from clickpulse.llm import byte_bpe, decision_list, language_id, packing, quality_grades, secret_scan, shingle_join, url_filter, warc
 from clickpulse.llm.tables import new_folder, read, stored
 
 #: (host, path, verdict) of the listed addresses.
@@ -115,3 +115,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return (statistics.withColumn("rule", decision_list.first_rule(rules))
             .withColumn("kept", F.expr("NOT base_failed AND rule IS NULL"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 75 per cent alike."""
+    return shingle_join.link_similar_texts(read(spark, folder, "documents"))
