@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import byte_bpe, decision_list, language_id, packing, quality_grades, secret_scan, shingle_join, url_filter, warc
+from clickpulse.llm import (byte_bpe, decision_list, language_id, packing, quality_grades, secret_scan, shingle_join, url_filter,
+                            vector_dedup, warc)
 from clickpulse.llm.tables import new_folder, read, stored
 
 #: (host, path, verdict) of the listed addresses.
@@ -120,3 +121,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 75 per cent alike."""
     return shingle_join.link_similar_texts(read(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked with others at a cosine of 0.95 or more, in groups of which one is kept."""
+    return vector_dedup.link_near_vectors(read(spark, folder, "embeddings"))

@@ -51,8 +51,8 @@ def _candidates(texts: pd.Series) -> pd.Series:
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source",
-                 max_owners: int = 1) -> DataFrame:
-    """All columns of ``docs`` but the text, with ``secrets``, the candidates of each row.
+                 max_owners: int = 1, keep_text: bool = False) -> DataFrame:
+    """All columns of ``docs``, the text only with ``keep_text``, and ``secrets``, the candidates of each row.
 
     A secret has ``start``, ``stop`` (code points, end exclusive), ``kind`` (an
     index of ``KINDS``), ``repositories`` and ``owners`` (how many publish its
@@ -61,7 +61,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
     secrets; rows without owner count as one owner.
     """
     row, spans = "_row", "secrets"
-    found = stored(docs.withColumn(spans, F.pandas_udf(_candidates, _SPAN)(text)).drop(text)
+    found = stored(docs.withColumn(spans, F.pandas_udf(_candidates, _SPAN)(text)).drop(*[] if keep_text else [text])
                    .withColumn(row, F.monotonically_increasing_id()), "secret-candidates")
     single = found.select(row, F.col(repository).alias("repository"), F.col(owner).alias("owner"),
                           F.explode(spans).alias("span")).select("*", F.col("span.value").alias("value"))
