@@ -28,7 +28,7 @@ from clickpulse.llm.hashing import mix, shingle_sets
 from clickpulse.llm.tables import stored
 
 #: Shingles counted by one task.
-SHINGLES_TOGETHER = 1 << 22
+SHINGLES_TOGETHER = 1 << 20
 #: Shingles that this many texts share come last in the global order ...
 FREQUENT = 200
 #: ... and so that at most this many do, the limit grows with the input.
@@ -50,13 +50,16 @@ def _rank(size: int | np.ndarray, percent: int) -> int | np.ndarray:
 
 
 class PrefixTree:
-    """Sets of sorted hashes in a tree; sets that begin alike share a path."""
+    """Sets of sorted ranks in a tree; sets that begin alike share a path."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
-        """``sets`` must be sorted as sequences."""
-        self.sets, self.percent = sets, percent
+    def __init__(self, sets: list[np.ndarray], sizes: list[int], percent: int, early: int = 0) -> None:
+        """``sets`` must be sorted as sequences.
+
+        ``sizes`` may count members that a set shares with no other and that
+        ``sets`` leaves out.  Pairs that share a rank below ``early`` are not linked.
+        """
+        self.sets, self.sizes, self.percent, self.early = sets, sizes, percent, early
         self.parent = list(range(len(sets)))
-        self.sizes = np.array([len(one) for one in sets])
         self.root = self._build()
 
     def _build(self) -> dict:
@@ -68,8 +71,9 @@ class PrefixTree:
             shared = min(len(first), len(last))
             differ = np.flatnonzero(first[depth:shared] != last[depth:shared])
             end = depth + int(differ[0]) if len(differ) else shared
-            node |= {"low": low, "high": high, "path": first[depth:end], "end": end, "least": int(self.sizes[low:high].min()),
-                     "most": int(self.sizes[low:high].max()), "joined": high - low == 1, "leaves": [], "below": []}
+            sizes = self.sizes[low:high]
+            node |= {"low": low, "high": high, "path": first[depth:end], "least": min(sizes), "most": max(sizes),
+                     "left": max(map(len, self.sets[low:high])) - end, "joined": high - low == 1, "leaves": [], "below": []}
             start = low
             while start < high and len(self.sets[start]) == end:  # sets that end here come first
                 node["leaves"].append(start)
@@ -101,33 +105,45 @@ class PrefixTree:
 
     def link(self, place: int) -> None:
         """Join set ``place`` with every earlier set that is similar enough, unless they are connected."""
-        wanted, percent = self.sets[place], self.percent
-        size = len(wanted)
-        todo = [(self.root, 0, 0)]  # node, shingles shared so far, shingles of the set passed so far
+        wanted, size, percent = self.sets[place], self.sizes[place], self.percent
+        todo = [(self.root, 0, 0)]  # node, members shared so far, members of the set passed so far
         while todo:
             node, overlap, passed = todo.pop()
             if (node["low"] >= place or 100 * node["most"] < percent * size or 100 * size < percent * node["least"]
                     or self._is_joined(node) and self.find(node["low"]) == self.find(place)):
                 continue
             path = node["path"]
-            if len(path):
-                places = np.searchsorted(wanted, path)
-                found = wanted[np.minimum(places, size - 1)] == path
+            if len(path) and len(wanted):
+                places = wanted.searchsorted(path)
+                found = wanted.take(places, mode="clip") == path
+                if self.early and path[0] < self.early and (path[found] < self.early).any():
+                    continue
                 overlap += int(np.count_nonzero(found))
                 passed = int(places[-1]) + int(found[-1])
-            possible = overlap + min(size - passed, node["most"] - node["end"])
+            possible = overlap + min(len(wanted) - passed, node["left"])
             if (100 + percent) * possible < percent * (size + node["least"]):
                 continue
             for leaf in node["leaves"]:
-                if leaf < place and (100 + percent) * overlap >= percent * (size + node["end"]):
+                if leaf < place and (100 + percent) * overlap >= percent * (size + self.sizes[leaf]):
                     self.join(leaf, place)
             todo += [(child, overlap, passed) for child in node["below"]]
 
 
-def link_sets(ids: list, sets: list[np.ndarray], groups: list, percent: int) -> list[tuple]:
-    """(id, id) pairs that connect all similar sets; sets with equal ``groups`` count as connected."""
-    order = sorted(range(len(sets)), key=lambda place: sets[place].astype(">u8").tobytes())
-    tree = PrefixTree([sets[place] for place in order], percent)
+def link_sets(ids: list, sets: list[np.ndarray], groups: list, percent: int, key: np.uint64 = np.uint64(0)) -> list[tuple]:
+    """(id, id) pairs that connect all similar sets; sets with equal ``groups`` count as connected.
+
+    Pairs that share a shingle before ``key`` are left to another call.  In the
+    tree, shingles before ``key`` come first, then those that most sets have, so
+    that similar sets share long paths; a shingle that one set has is left out.
+    """
+    values, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    early = values < key
+    ranks = np.empty(len(values), np.int32)
+    ranks[np.lexsort((-counts, ~early))] = np.arange(len(values))
+    parts = np.split(inverse, np.cumsum([len(one) for one in sets])[:-1])
+    ranked = [np.sort(ranks[part[counts[part] > 1]]) for part in parts]
+    order = sorted(range(len(sets)), key=lambda place: ranked[place].astype(">i4").tobytes())
+    tree = PrefixTree([ranked[place] for place in order], [len(sets[place]) for place in order], percent, int(early.sum()))
     first: dict = {}
     for place, original in enumerate(order):
         tree.join(first.setdefault(groups[original], place), place)
@@ -214,7 +230,8 @@ def _keys(shingles: Column, percent: int, lowest: int | None) -> Column:
         chosen = []
         for value in values:
             one = np.frombuffer(value.as_py(), np.uint64)
-            chosen.append((np.sort(one & ~_LAST)[:lowest] if lowest else one[:_rank(len(one), percent)]).view(np.int64))
+            one = np.sort(one & ~_LAST)[:lowest] if lowest else one[:_rank(len(one), percent)]
+            chosen.append((one ^ _LAST).view(np.int64))  # signed numbers in the same order
         return pa.array(chosen, pa.list_(pa.int64()))
 
     return F.arrow_udf(keys, "array<long>")(shingles)
@@ -241,8 +258,9 @@ def _meet(sets: DataFrame, percent: int, lowest: int | None) -> DataFrame:
         tiles = F.transform(every, lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
+        key = np.uint64(0) if lowest else rows["key"].to_numpy()[:1].view(np.uint64)[0] ^ _LAST
         found = link_sets(rows["id"].tolist(), [np.frombuffer(one, np.uint64) for one in rows["shingles"]],
-                          rows["component"].tolist(), percent)
+                          rows["component"].tolist(), percent, key)
         return pd.DataFrame(found, columns=["id", "other"])
 
     kind = sets.schema["id"].dataType.simpleString()
