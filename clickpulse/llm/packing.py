@@ -8,7 +8,7 @@ remaining room finds in a few steps.
 
 from __future__ import annotations
 
-import zlib
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,20 +38,24 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.word = lru_cache(REMEMBERED)(self._word)
-        self.letters: dict[int, str] = {}
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _word(self, word: bytes) -> bytes:
         core = word.rstrip(_PUNCTUATION)
         if len(core) < len(word) and core.decode().lower()[-1:].isalpha():  # a token never spans a letter and such a mark
             return self.word(core) + self.word(word[len(core):])
+        if word.isalpha():  # bytes: a-z alone, which the tokenizer's own steps leave as they are
+            return self._model_ids(word.decode())
         text = word.decode()
         plain = self.tokenizer.normalizer.normalize_str(text)
         if plain.isalpha():
-            pieces = self.tokenizer.model.tokenize(self.byte_level.pre_tokenize_str(plain)[0][0])
-            return np.array([piece.id for piece in pieces], "<u4").tobytes()
+            return self._model_ids(self.byte_level.pre_tokenize_str(plain)[0][0])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _model_ids(self, piece: str) -> bytes:
+        ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         data = text.encode()
