@@ -88,7 +88,7 @@ def identify_language(text: Column, prototypes: dict[str, list[float]]) -> Colum
     learned, are ``und`` with score 0.  Of equal scores the first name wins.
     """
     names = sorted(prototypes)
-    matrix = np.array([prototypes[name] for name in names], dtype=np.float32).reshape(len(names), -1)
+    matrix = np.array([prototypes[name] for name in names] or np.zeros((0, SIZE)), dtype=np.float32)
     matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
 
     def judged(words: str | None) -> tuple[str, float]:
