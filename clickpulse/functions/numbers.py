@@ -12,8 +12,9 @@ INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
 def lenient_double(text: Column) -> Column:
-    """A JSON number or numeric text as a double; any other value is NULL."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    """A JSON number or numeric text as a double; any other value, also one too large for a double, is NULL."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def lenient_int(text: Column) -> Column:

@@ -16,7 +16,7 @@ MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 
 # Event time as the producer sends it: ISO-8601 date and time, optional fraction, no zone.
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # Times written on the output topics.
 SINK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # Times written on the event topic: microseconds, no zone.

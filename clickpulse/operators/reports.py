@@ -94,8 +94,15 @@ def key_totals(versions: DataFrame) -> DataFrame:
 
 
 def key_metrics(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Views, cart adds, purchases and revenue of products last updated in range (latest versions)."""
-    return key_totals(latest_in_range(updates, start, end))
+    """Views, cart adds, purchases and revenue of products last updated in range (latest versions).
+
+    Only numbers are needed, so each is picked by itself: a hash aggregate that
+    reads no names.
+    """
+    columns = ("view_count", "cart_adds", "purchases", "revenue", "update_time")
+    newest = (updates.where(F.col("product_id").isNotNull()).groupBy("product_id")
+              .agg(*[F.max_by(column, "seq").alias(column) for column in columns]))
+    return key_totals(newest.where(in_range(start, end)))
 
 
 def key_metrics_history(updates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

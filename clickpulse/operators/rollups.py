@@ -45,11 +45,11 @@ def approx_active_users_per_minute(events: DataFrame, lg_k: int = HLL_LG_K) -> D
 
     Each task keeps one small sketch per minute (sparse while a minute has few
     users), and sketches merge across tasks, so the cost does not grow with the
-    number of distinct users.
+    number of distinct users.  Sketches ignore empty text, so ids get a prefix.
     """
     return (timed_events(events, "user_id")
             .groupBy("window_start", "window_end")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("active_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).alias("active_users")))
 
 
 def product_analytics(events: DataFrame) -> DataFrame:

@@ -163,33 +163,6 @@ def publish_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- output-topic records -----------------------------------------------------------------
 
-def ingest_active_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = records.active_user_records(tables.sink_records(spark, data_dir))
-    return jobs.ingest_records_job(spark, rows, job_dir(spark, "serving_active_users"), "window_start")
-
-
-def ingest_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = records.product_records(tables.sink_records(spark, data_dir))
-    return jobs.ingest_records_job(spark, rows, job_dir(spark, "serving_products"), "update_time")
-
-
-def ingest_session_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = records.session_records(tables.sink_records(spark, data_dir))
-    return jobs.ingest_records_job(spark, rows, job_dir(spark, "serving_sessions"), "session_start")
-
-
-def latest_active_user_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.latest_active_user_windows(tables.sink_records(spark, data_dir))
-
-
-def latest_products_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.latest_products_from_records(tables.sink_records(spark, data_dir))
-
-
-def latest_sessions_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.latest_sessions_from_records(tables.sink_records(spark, data_dir))
-
-
 def key_metrics_from_records(spark: SparkSession, data_dir: str, start=reports.DEFAULT_START,
                              end=reports.DEFAULT_END) -> DataFrame:
     rows = records.product_records(tables.sink_records(spark, data_dir))

@@ -14,35 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.operators import reports
 from clickpulse.sources import records, tables
 
-# The dashboard's four statements, as sent to the serving layer.
-KEY_METRICS = """
-SELECT SUM(view_count) AS total_views, SUM(cart_adds) AS total_cart_adds,
-       SUM(purchases) AS total_purchases, SUM(revenue) AS total_revenue
-FROM product_analytics
-WHERE update_time BETWEEN :start AND :end
-"""
-PRODUCT_PERFORMANCE = """
-SELECT product_name, product_category, SUM(view_count) AS views, SUM(cart_adds) AS cart_adds,
-       SUM(purchases) AS purchases, SUM(revenue) AS revenue
-FROM product_analytics
-WHERE update_time BETWEEN :start AND :end
-GROUP BY product_name, product_category
-ORDER BY revenue DESC
-"""
-REVENUE_TREND = """
-SELECT timestamp_millis(FLOOR(unix_millis(update_time) / 60000) * 60000) AS time_bucket,
-       SUM(revenue) AS revenue, COUNT(*) AS record_count
-FROM product_analytics
-WHERE update_time BETWEEN :start AND :end
-GROUP BY 1
-ORDER BY time_bucket
-"""
-REVENUE_BY_CATEGORY = """
-SELECT product_category, SUM(revenue) AS revenue, SUM(purchases) AS purchases
-FROM product_analytics
-WHERE update_time BETWEEN :start AND :end
-GROUP BY product_category
-ORDER BY revenue DESC
+# Totals of the product versions last updated within two instants.
+TOTALS_IN_RANGE = """
+WITH served AS (SELECT * FROM product_analytics WHERE update_time >= :start AND update_time <= :end)
+SELECT sum(view_count) AS total_views, sum(cart_adds) AS total_cart_adds,
+       sum(purchases) AS total_purchases, sum(revenue) AS total_revenue
+FROM served
 """
 
 
@@ -68,7 +45,7 @@ def answer(spark: SparkSession, sql: str, params: dict | None = None) -> DataFra
     return spark.sql(sql, args=params or {})
 
 
-def serving_sql(spark: SparkSession, data_dir: str, sql: str = KEY_METRICS, params: dict | None = None) -> DataFrame:
+def serving_sql(spark: SparkSession, data_dir: str, sql: str = TOTALS_IN_RANGE, params: dict | None = None) -> DataFrame:
     """Register the serving tables of a folder and answer one SQL statement.
 
     By default it answers the dashboard's key-metrics statement for the

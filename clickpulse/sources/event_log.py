@@ -20,10 +20,20 @@ from clickpulse.functions.time import parse_event_time
 # Every event field read as text first.
 TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in schemas.EVENT_FIELD_NAMES])
 
+# What tells one record of a log from another.
+POSITION = ("partition", "seq")
+
 
 def is_json_object(text: Column) -> Column:
-    """True for text that parses as a JSON object; junk, arrays, null and cut-short text are False."""
-    return F.json_object_keys(text).isNotNull()
+    """True for text that is one JSON object, with nothing after it.
+
+    Junk, arrays, null, cut-short text and single-quoted names are False; a
+    repeated name is allowed.
+    """
+    strict = F.from_json(text, "found string, broken string",
+                         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict["broken"].isNull(), F.lit(False))
 
 
 def typed_fields(parsed: Column) -> list[Column]:
@@ -44,15 +54,30 @@ def typed_fields(parsed: Column) -> list[Column]:
 
 
 def decode_messages(log: DataFrame, payload: str = "payload") -> DataFrame:
-    """Decode message rows (seq, payload) into seq plus the 19 typed fields.
+    """Decode message rows into their log position and the 19 typed fields.
 
-    Rows whose payload is not a JSON object are skipped.  Works on batch and
-    streaming frames alike; repeated log rows are not removed here.
+    A position is ``seq``, with ``partition`` where the log has several; ``seq``
+    is NULL for messages without one.  Rows whose payload is not a JSON object
+    are skipped.  Works on batch and streaming frames alike; repeated log rows
+    are not removed here.
     """
+    position = [name for name in POSITION if name in log.columns]
+    if "seq" not in position:
+        log, position = log.withColumn("seq", F.lit(None).cast("bigint")), [*position, "seq"]
     parsed = F.from_json(F.col(payload), TEXT_SCHEMA)
     return (log.where(is_json_object(F.col(payload)))
-               .select(F.col("seq"), parsed.alias("_m"))
-               .select("seq", *typed_fields(F.col("_m"))))
+               .select(*position, parsed.alias("_m"))
+               .select(*position, *typed_fields(F.col("_m"))))
+
+
+def one_per_position(log: DataFrame) -> DataFrame:
+    """Position and payload of each record once; messages without a position are all kept.
+
+    Records with equal ``seq`` in different partitions are different records.
+    """
+    position = [name for name in POSITION if name in log.columns]
+    rows = log.select(*position, "payload")
+    return rows.dropDuplicates(position) if "seq" in position else rows
 
 
 def decode_event_log(log: DataFrame) -> DataFrame:
@@ -63,7 +88,7 @@ def decode_event_log(log: DataFrame) -> DataFrame:
     copied record does not land whole on one task, and each message is parsed
     once).
     """
-    return decode_messages(log.select("seq", "payload").dropDuplicates(["seq"]))
+    return decode_messages(one_per_position(log))
 
 
 def _field(name: str) -> str:

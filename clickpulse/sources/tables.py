@@ -46,7 +46,11 @@ def sink_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sink_records")
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files a micro-batch takes at most; the others wait for the next one.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Read a stored table as a stream of its files, oldest first.
 
     A table may be a single Parquet file or a folder of them; the glob over the
@@ -61,24 +65,23 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     return reader.parquet(table_path(data_dir, name) + "*")
 
 
-def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of text files with one JSON message per line, as a stream of (seq, payload).
+def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A folder of text files with one JSON message per line, as a stream of (payload).
 
-    Files are taken oldest first; ``seq`` is not carried by plain text, so it is
-    NULL here and decoding keeps every message.
+    Files are taken oldest first.  Plain text carries no log position, so
+    decoding keeps every message and its ``seq`` is NULL.
     """
     use_utc(spark)
     reader = spark.readStream.format("text").option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    from pyspark.sql import functions as F
-    return reader.load(path).select(F.lit(None).cast("bigint").alias("seq"), F.col("value").alias("payload"))
+    return reader.load(path).withColumnRenamed("value", "payload").select("payload")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The event topic from its earliest offset as (seq, logged_at, payload).
+    """The event topic from its earliest offset as (partition, seq, logged_at, payload).
 
-    ``seq`` is the record's offset within its partition.  Needs Spark's Kafka
+    ``seq`` is the record's offset within its ``partition``.  Needs Spark's Kafka
     connector on the classpath.
     """
     use_utc(spark)
@@ -88,5 +91,5 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .load()
-            .select(F.col("offset").alias("seq"), F.col("timestamp").alias("logged_at"),
+            .select("partition", F.col("offset").alias("seq"), F.col("timestamp").alias("logged_at"),
                     F.col("value").cast("string").alias("payload")))

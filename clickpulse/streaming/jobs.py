@@ -2,9 +2,9 @@
 
 Each function reads a stored table as a stream (oldest file first), runs the
 continuous job with ``availableNow`` -- every record available at start, in
-as many micro-batches as the source limits allow, then stop -- under a new
-folder of the session's shared folder, and returns what the job wrote.
-Started again with the same folders, the job resumes from its checkpoint.
+as many micro-batches as the source limits allow, then stop -- under ``root``,
+or a new folder of the session's shared folder, and returns what the job wrote.
+Called again with the same ``root``, the job resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -27,61 +27,62 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def stream_active_users(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_active_users(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """Closed windows of distinct users from the event stream, each published once."""
-    root = job_dir(spark, "stream_active_users")
+    root = root or job_dir(spark, "stream_active_users")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
-    query = q.start_active_users(events, f"{root}/table", f"{root}/checkpoint")
-    _await(query)
-    q.record_late_rows(spark, query, f"{root}/late_rows")
+    with q.LateRows(spark) as late:
+        query = q.start_active_users(events, f"{root}/table", f"{root}/checkpoint")
+        _await(query)
+        q.record_late_rows(spark, query, late, f"{root}/late_rows")
     return spark.read.schema(schemas.ACTIVE_USERS_ROW).parquet(f"{root}/table")
 
 
-def stream_product_analytics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_product_analytics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """The product table kept current from the event stream (upserted by product_id)."""
-    root = job_dir(spark, "stream_products")
+    root = root or job_dir(spark, "stream_products")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
     _await(q.start_product_analytics(events, f"{root}/table", f"{root}/history", f"{root}/checkpoint"))
     return q.read_table(spark, f"{root}/table", f"{root}/history", ["product_id"], q.PRODUCT_TABLE,
                         schemas.PRODUCT_COLUMNS)
 
 
-def stream_session_analytics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_session_analytics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """The session table kept current from the event stream (upserted by session_id)."""
-    root = job_dir(spark, "stream_sessions")
+    root = root or job_dir(spark, "stream_sessions")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
     _await(q.start_session_analytics(events, f"{root}/table", f"{root}/history", f"{root}/checkpoint"))
     return q.read_table(spark, f"{root}/table", f"{root}/history", ["session_id"], q.SESSION_TABLE,
                         schemas.SESSION_COLUMNS)
 
 
-def stream_product_changelog(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_product_changelog(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """Per-event product versions streamed into the history table."""
-    root = job_dir(spark, "stream_product_history")
+    root = root or job_dir(spark, "stream_product_history")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
     _await(q.start_product_changelog(events, f"{root}/history", f"{root}/state", f"{root}/checkpoint"))
     return q.read_versions(spark, f"{root}/history", schemas.PRODUCT_UPDATES)
 
 
-def stream_session_changelog(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_session_changelog(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """Per-event session versions streamed into the session history table."""
-    root = job_dir(spark, "stream_session_history")
+    root = root or job_dir(spark, "stream_session_history")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
     _await(q.start_session_changelog(events, f"{root}/history", f"{root}/state", f"{root}/checkpoint"))
     return q.read_versions(spark, f"{root}/history", schemas.SESSION_UPDATES)
 
 
-def stream_decode_event_log(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_decode_event_log(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """The typed event table decoded continuously from the message stream."""
-    root = job_dir(spark, "stream_events")
+    root = root or job_dir(spark, "stream_events")
     log = tables.read_stream(spark, data_dir, "event_log", max_files_per_trigger)
     _await(q.start_decode_event_log(log, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.schema(schemas.RAW_EVENTS).parquet(f"{root}/table")
 
 
-def stream_validate_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_validate_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """Contract check as events stream in: (seq, event_type, valid, violations) over clean and quarantine."""
-    root = job_dir(spark, "stream_validated")
+    root = root or job_dir(spark, "stream_validated")
     events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
     _await(q.start_validate_events(events, f"{root}/table", f"{root}/checkpoint"))
     validated = q.read_versions(spark, f"{root}/table", quality.validated_schema(schemas.RAW_EVENTS))
@@ -89,7 +90,7 @@ def stream_validate_events(spark: SparkSession, data_dir: str, max_files_per_tri
 
 
 def rollup_job(spark: SparkSession, data_dir: str, source: str = "raw_events",
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """The three continuous rollups from one event source, each with its own checkpoint.
 
     ``source`` is ``raw_events``, the typed event table (which the decoding
@@ -97,12 +98,12 @@ def rollup_job(spark: SparkSession, data_dir: str, source: str = "raw_events",
     or ``event_log``, the JSON messages decoded inside each of the three
     queries.  Returns one row per output table with its row count.
     """
-    root = job_dir(spark, "rollups")
+    root = root or job_dir(spark, "rollups")
 
     def events() -> DataFrame:
         if source == "event_log":
             log = tables.read_stream(spark, data_dir, "event_log", max_files_per_trigger)
-            return event_log.decode_messages(log.select("seq", "payload").dropDuplicates(["seq"]))
+            return event_log.decode_messages(event_log.one_per_position(log))
         return tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
 
     started = [
@@ -135,47 +136,47 @@ def _newest(spark: SparkSession, root: str, schema) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def _ingest(spark: SparkSession, data_dir: str, kind: str, columns: list[str]) -> DataFrame:
-    root = job_dir(spark, f"serving_{kind}")
+def _ingest(spark: SparkSession, data_dir: str, kind: str, columns: list[str], root: str | None = None) -> DataFrame:
+    root = root or job_dir(spark, f"serving_{kind}")
     stream = tables.read_stream(spark, data_dir, "sink_records")
     _await(q.start_ingest_records(stream, kind, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table").select(*columns)
 
 
-def ingest_active_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_active_user_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append active-user records to their serving table (partitioned by date) from the topic stream."""
-    return _ingest(spark, data_dir, "active_users", ["seq", "window_start", "window_end", "active_users"])
+    return _ingest(spark, data_dir, "active_users", ["seq", "window_start", "window_end", "active_users"], root)
 
 
-def ingest_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_product_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append every product record to the serving history table from the topic stream."""
-    return _ingest(spark, data_dir, "products", ["seq", *schemas.PRODUCT_COLUMNS])
+    return _ingest(spark, data_dir, "products", ["seq", *schemas.PRODUCT_COLUMNS], root)
 
 
-def ingest_session_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_session_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append every session record to the serving session table from the topic stream."""
-    return _ingest(spark, data_dir, "sessions", ["seq", *schemas.SESSION_COLUMNS])
+    return _ingest(spark, data_dir, "sessions", ["seq", *schemas.SESSION_COLUMNS], root)
 
 
-def latest_products_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_products_from_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keyed product table upserted from the topic as records arrive, deletions applied."""
-    root = job_dir(spark, "keyed_products")
+    root = root or job_dir(spark, "keyed_products")
     stream = tables.read_stream(spark, data_dir, "sink_records")
     _await(q.start_keyed_records(stream, schemas.TOPIC_PRODUCTS, f"{root}/table", f"{root}/checkpoint"))
     return records.latest_products_from_records(q.read_keyed_records(spark, f"{root}/table", schemas.TOPIC_PRODUCTS))
 
 
-def latest_sessions_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_sessions_from_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keyed session table upserted from the topic as records arrive, deletions applied."""
-    root = job_dir(spark, "keyed_sessions")
+    root = root or job_dir(spark, "keyed_sessions")
     stream = tables.read_stream(spark, data_dir, "sink_records")
     _await(q.start_keyed_records(stream, schemas.TOPIC_SESSIONS, f"{root}/table", f"{root}/checkpoint"))
     return records.latest_sessions_from_records(q.read_keyed_records(spark, f"{root}/table", schemas.TOPIC_SESSIONS))
 
 
-def latest_active_user_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_active_user_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keyed active-users table upserted from the topic as records arrive, deletions applied."""
-    root = job_dir(spark, "keyed_active_users")
+    root = root or job_dir(spark, "keyed_active_users")
     stream = tables.read_stream(spark, data_dir, "sink_records")
     _await(q.start_keyed_records(stream, schemas.TOPIC_ACTIVE_USERS, f"{root}/table", f"{root}/checkpoint"))
     return records.latest_active_user_windows(q.read_keyed_records(spark, f"{root}/table", schemas.TOPIC_ACTIVE_USERS))
@@ -186,14 +187,14 @@ REFRESHED_KEY_METRICS = "range_start timestamp, range_end timestamp, total_views
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, interval_seconds: int = q.DEFAULT_REFRESH_SECONDS,
-                      preset: str = "last_24_hours", now: dt.datetime | None = reports.DEFAULT_NOW) -> DataFrame:
+                      preset: str = "last_24_hours", now: dt.datetime | None = reports.DEFAULT_NOW, root: str | None = None) -> DataFrame:
     """Refresh the four dashboard reports from the product update stream.
 
     With stored data the clock is pinned to ``now`` (the end of the stored
     month by default); pass ``now=None`` to follow the wall clock.  Returns the
     key metrics of the last refresh with its range.
     """
-    root = job_dir(spark, "dashboard")
+    root = root or job_dir(spark, "dashboard")
     stream = tables.read_stream(spark, data_dir, "product_updates")
     clock = (lambda: now) if now is not None else None
     query = q.start_dashboard_refresh(stream, lambda: tables.product_updates(spark, data_dir), f"{root}/reports",

@@ -20,12 +20,14 @@ or a folder of files written in order delivers them.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from clickpulse import schemas
 from clickpulse.functions.events import (ADD_TO_CART, PRODUCT_VIEW, PURCHASE, is_type,
@@ -47,18 +49,48 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, summed over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that streaming queries drop as late, from every progress report as it comes.
 
+    A query itself keeps only its last reports.  Use as a context around the
+    start and the end of the queries to count.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.dropped: dict[str, int] = defaultdict(int)
+        self.ended: dict[str, Event] = defaultdict(Event)
+
+    def __enter__(self) -> LateRows:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
 
-def record_late_rows(spark, query: StreamingQuery, path: str) -> int:
-    """Append the number of rows the query dropped as late (per its progress) to a small table."""
-    dropped = rows_dropped_by_watermark(query)
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.runId)] += sum(
+            operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def of(self, query: StreamingQuery) -> int:
+        """Late rows of a query that has ended, after its last report has come in."""
+        if not self.ended[str(query.runId)].wait(timeout=60):
+            raise TimeoutError("the query's last progress report has not come")
+        return self.dropped[str(query.runId)]
+
+
+def record_late_rows(spark: SparkSession, query: StreamingQuery, late: LateRows, path: str) -> int:
+    """Append the number of rows an ended query dropped as late to a small table."""
+    dropped = late.of(query)
     (spark.createDataFrame([(str(query.id), str(query.runId), dropped)],
                            "query_id string, run_id string, rows_dropped_by_watermark long")
           .write.mode("append").parquet(path))
@@ -282,13 +314,14 @@ def start_session_changelog(events: DataFrame, history_root: str, state_root: st
 
 def start_decode_event_log(log: DataFrame, out_dir: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Decode the message stream into the typed event table; each seq is written once.
+    """Decode the message stream into the typed event table; each record is written once.
 
-    A copy of a record (same seq) is dropped by streaming deduplication, also
+    A record is known by its log position (``event_log.POSITION``); messages
+    without one are all kept.  A copy of a record is dropped by streaming deduplication, also
     when it arrives in a later micro-batch; the file sink commits each batch
     exactly once, so a restart neither loses nor repeats a record.
     """
-    decoded = event_log.decode_messages(log.select("seq", "payload").dropDuplicates(["seq"]))
+    decoded = event_log.decode_messages(event_log.one_per_position(log))
     return _writer(decoded, checkpoint, trigger).outputMode("append").format("parquet").start(out_dir)
 
 
@@ -352,16 +385,21 @@ def refresh_reports(updates: DataFrame, out_root: str, version: int, preset: str
         kept.unpersist()
 
 
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A stream with a row for each second, so that triggers fire whether or not data arrives."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+
 def start_dashboard_refresh(updates_stream: DataFrame, updates_table: Callable[[], DataFrame], out_root: str,
                             checkpoint: str, interval_seconds: int = DEFAULT_REFRESH_SECONDS,
                             preset: str = "last_24_hours", clock: Callable[[], object] | None = None,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Recompute the reports every ``interval_seconds`` (5-300) while new versions arrive.
+    """Recompute the reports every ``interval_seconds`` (5-300), also while no new versions arrive.
 
     Each trigger re-reads the whole product table through ``updates_table`` and
-    moves the preset range forward to ``clock()``.  A trigger fires only when
-    new versions arrived, so a quiet stream needs a scheduled
-    ``refresh_reports`` call as well.
+    moves the preset range forward to ``clock()``.  Spark fires a trigger only
+    for new rows; pass :func:`clock_ticks` as the stream to follow the clock, or
+    a stream of product versions to refresh only for those.
     """
     if not MIN_REFRESH_SECONDS <= interval_seconds <= MAX_REFRESH_SECONDS:
         raise ValueError(f"refresh interval must be {MIN_REFRESH_SECONDS}-{MAX_REFRESH_SECONDS} seconds")

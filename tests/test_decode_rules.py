@@ -87,3 +87,26 @@ def test_round_trip_on_odd_rows(spark, odd_dir):
     back = event_log.decode_messages(encode.encode_events(events).withColumnRenamed("message", "payload"))
     expected = events.withColumn("event_timestamp", F.date_trunc("millisecond", "event_timestamp"))
     assert_same(back, expected.toPandas())
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    from clickpulse.sources.event_log import is_json_object
+    cases = {'{"a":1}': True, '{}': True, ' {"a":1,"a":2} ': True, '{"a":1} xyz': False, '{"a":1}{"b":2}': False,
+             '{"a":1},{"b":2}': False, "{'a':1}": False, "[1]": False, "null": False, "": False, '{"a":': False}
+    rows = spark.createDataFrame([(text,) for text in cases], "text string").select("text", is_json_object(F.col("text")).alias("ok"))
+    assert {row.text: row.ok for row in rows.collect()} == cases
+
+
+def test_unusable_times_and_numbers_are_null(spark):
+    from clickpulse.functions.numbers import lenient_double
+    from clickpulse.functions.time import parse_event_time
+    row = spark.range(1).select(parse_event_time(F.lit("2024-01-01T00:00:00\n")).alias("t"), lenient_double(F.lit("1e999")).alias("d"),
+                                lenient_double(F.lit("1.5")).alias("ok")).first()
+    assert row.t is None and row.d is None and row.ok == 1.5
+
+
+def test_empty_user_id_counts_in_the_estimate(spark):
+    import datetime as dt
+    from clickpulse.operators.rollups import approx_active_users_per_minute
+    events = spark.createDataFrame([(1, "", dt.datetime(2024, 1, 1))], "seq long, user_id string, event_timestamp timestamp")
+    assert approx_active_users_per_minute(events).first().active_users == 1

@@ -193,11 +193,86 @@ def test_message_folder_stream_decodes(spark, sf001, staged):
 
 def test_late_rows_are_recorded(spark, sf001, staged):
     stage(sf001, "raw_events", f"{staged}/in", range(PARTS))
-    query = run(q.start_active_users(tables.read_stream(spark, f"{staged}/in", "raw_events", 1),
-                                     f"{staged}/out", f"{staged}/ck"))
-    dropped = q.record_late_rows(spark, query, f"{staged}/late")
+    with q.LateRows(spark) as late:
+        query = run(q.start_active_users(tables.read_stream(spark, f"{staged}/in", "raw_events", 1),
+                                         f"{staged}/out", f"{staged}/ck"))
+        dropped = q.record_late_rows(spark, query, late, f"{staged}/late")
     assert spark.read.parquet(f"{staged}/late").first().rows_dropped_by_watermark == dropped
-    assert dropped >= 0
+
+
+def test_every_late_row_is_counted_however_many_batches_run(spark, staged):
+    """One on-time row an hour, and one row of the first minute in each file.
+
+    Spark judges lateness by the batches before the previous one, so the first
+    minute is closed from the fourth file on.
+    """
+    import datetime as dt
+    from clickpulse import schemas
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    columns = schemas.RAW_EVENTS.fieldNames()
+    for hour in range(7):
+        rows = [{"seq": hour * 2 + k, "user_id": f"u{hour}", "event_timestamp": at}
+                for k, at in enumerate([start + dt.timedelta(hours=hour), start])]
+        (spark.createDataFrame([tuple(row.get(name) for name in columns) for row in rows], schemas.RAW_EVENTS)
+         .coalesce(1).write.mode("append").parquet(f"{staged}/in/raw_events.parquet"))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)
+    try:
+        with q.LateRows(spark) as late:
+            query = run(q.start_active_users(tables.read_stream(spark, f"{staged}/in", "raw_events", 1),
+                                             f"{staged}/out", f"{staged}/ck"))
+            assert late.of(query) == 4
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_decoding_keeps_every_message(spark, staged):
+    """Text lines have no position; equal offsets in two partitions are different records."""
+    import os
+    from pyspark.sql import functions as F
+    os.makedirs(f"{staged}/topic")
+    with open(f"{staged}/topic/a.txt", "w") as out:
+        out.write('{"event_id":"a"}\n{"event_id":"b"}\n{"event_id":"b"}\n')
+    run(q.start_decode_event_log(tables.read_message_stream(spark, f"{staged}/topic"), f"{staged}/o1", f"{staged}/c1"))
+    assert spark.read.parquet(f"{staged}/o1").count() == 3
+    log = spark.createDataFrame([(p, s, f'{{"event_id":"{p}{s}"}}') for p in (0, 1) for s in (0, 1, 1)],
+                                "partition int, seq long, payload string")
+    log.write.parquet(f"{staged}/log")
+    stream = spark.readStream.schema(log.schema).parquet(f"{staged}/log")
+    run(q.start_decode_event_log(stream, f"{staged}/o2", f"{staged}/c2"))
+    assert sorted(r.event_id for r in spark.read.parquet(f"{staged}/o2").select(F.col("event_id")).collect()) == ["00", "01", "10", "11"]
+
+
+def test_rollup_job_resumes_in_its_folder(spark, sf001, staged):
+    from clickpulse.streaming import jobs
+    stage(sf001, "raw_events", f"{staged}/in", range(PARTS // 2))
+    jobs.rollup_job(spark, f"{staged}/in", root=f"{staged}/job")
+    stage(sf001, "raw_events", f"{staged}/in", range(PARTS // 2, PARTS))
+    got = {r.table: r.rows for r in jobs.rollup_job(spark, f"{staged}/in", root=f"{staged}/job").collect()}
+    events = tables.raw_events(spark, sf001)
+    from clickpulse.operators import rollups
+    assert got["products"] == rollups.product_analytics(events).count()
+    assert got["sessions"] == rollups.user_sessions_latest(events).count()
+
+
+def test_reports_follow_the_clock_without_new_versions(spark, sf001, staged):
+    import datetime as dt
+    import time
+    from clickpulse.sources import store
+    now = [dt.datetime(2024, 1, 20, tzinfo=dt.timezone.utc)]
+
+    def clock():
+        now[0] += dt.timedelta(minutes=1)
+        return now[0]
+
+    query = q.start_dashboard_refresh(q.clock_ticks(spark), lambda: tables.product_updates(spark, sf001), f"{staged}/reports",
+                                      f"{staged}/ck", clock=clock, trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 60
+        while len(store.committed_versions(spark, f"{staged}/reports/revenue_by_category")) < 2 and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert len(store.committed_versions(spark, f"{staged}/reports/revenue_by_category")) >= 2
 
 
 def test_dashboard_refresh_writes_four_reports(spark, sf001, staged):
