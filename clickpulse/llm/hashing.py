@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 #: Bytes hashed at a time; arrays of eight times this size are held meanwhile.
 PIECE = 1 << 19
+#: Texts whose shingles are worked out at a time.
+TEXTS = 256
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -78,6 +80,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A text with fewer words has one shingle, all its words; without words it has none.
     """
+    return [one for start in range(0, len(texts), TEXTS) for one in _shingle_sets(texts.slice(start, TEXTS), width)]
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     hashes, bounds = word_hashes(texts)
     scale = np.uint64(_BASE)
     windows = hashes[:max(0, len(hashes) - width + 1)].copy()

@@ -29,6 +29,8 @@ from clickpulse.llm.tables import stored
 
 #: Shingles counted by one task.
 SHINGLES_TOGETHER = 1 << 20
+#: Texts packed at a time; copies among them are sent once.
+TEXTS_PACKED = 2048
 #: Shingles that this many texts share come last in the global order ...
 FREQUENT = 200
 #: ... and so that at most this many do, the limit grows with the input.
@@ -157,25 +159,33 @@ def link_sets(ids: list, sets: list[np.ndarray], groups: list, percent: int, key
             if ids[original] != heads[tree.find(place)]]
 
 
+def _pack(texts: pa.Array, width: int, regions: int) -> list[tuple[int, bytes, bytes, bytes]]:
+    """For each region: the sets with shingles in it, how many each has there, and the shingles' lower halves."""
+    unique = {_set_hash(one): one for one in shingle_sets(texts, width) if len(one)}
+    if not unique:
+        return []
+    shingles = np.concatenate(list(unique.values()))
+    owner = np.repeat(np.arange(len(unique), dtype=np.int32), [len(one) for one in unique.values()])
+    names = np.array(list(unique), np.int64)
+    region = ((shingles >> np.uint64(32)) % np.uint64(regions)).astype(np.int32)
+    order = np.argsort(region, kind="stable")
+    cuts = np.searchsorted(region[order], np.arange(regions + 1))
+    rows = []
+    for place in np.flatnonzero(np.diff(cuts)):
+        part = order[cuts[place]:cuts[place + 1]]
+        owners, counts = np.unique(owner[part], return_counts=True)
+        rows.append((int(place), names[owners].tobytes(), counts.astype("<i4").tobytes(), shingles[part].astype("<u4").tobytes()))
+    return rows
+
+
 def _by_region(docs: DataFrame, width: int, regions: int) -> DataFrame:
-    """The shingles of all texts, packed by region of the hash range; copies in a batch are sent once."""
+    """The shingles of all texts, packed by region of the hash range."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unique = {_set_hash(one): one for one in shingle_sets(batch.column(0), width) if len(one)}
-            if not unique:
-                continue
-            shingles = np.concatenate(list(unique.values()))
-            owner = np.repeat(np.arange(len(unique)), [len(one) for one in unique.values()])
-            names = np.array(list(unique), np.int64)
-            region = ((shingles >> np.uint64(32)) % np.uint64(regions)).astype(np.int32)
-            order = np.argsort(region, kind="stable")
-            cuts = np.searchsorted(region[order], np.arange(regions + 1))
-            rows = []
-            for place in np.flatnonzero(np.diff(cuts)):
-                part = order[cuts[place]:cuts[place + 1]]
-                owners, counts = np.unique(owner[part], return_counts=True)
-                rows.append((int(place), names[owners].tobytes(), counts.astype("<i4").tobytes(), shingles[part].astype("<u4").tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["region", "sets", "counts", "shingles"])
+            for start in range(0, len(batch), TEXTS_PACKED):
+                if rows := _pack(batch.column(0).slice(start, TEXTS_PACKED), width, regions):
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)],
+                                                     ["region", "sets", "counts", "shingles"])
 
     return docs.mapInArrow(pack, "region long, sets binary, counts binary, shingles binary")
 
