@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words, pieces and token pairs remembered by each process.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Longer words are encoded each time they occur.
 LONGEST_REMEMBERED = 64
 

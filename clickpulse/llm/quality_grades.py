@@ -42,7 +42,7 @@ def features(text: str | None) -> np.ndarray:
         part = data[start:start + PIECE + 2].astype(np.uint32)
         grams = (part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2654435769)
         seen[grams >> np.uint32(32 - GRAM_BITS)] = True
-    return np.concatenate((np.unique(words).astype(np.int64), np.flatnonzero(seen) + (1 << WORD_BITS)))
+    return np.concatenate((np.unique(words), np.flatnonzero(seen) + (1 << WORD_BITS))).astype(np.int32)
 
 
 def fit(examples: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int = 6, rate: float = 0.05,

@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 from clickpulse.session import shared_dir
 
 
+#: Rows and bytes handed to Python at a time.  Spark's own limits suit short rows; texts may be very long.
+BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep batches of whole texts small enough for several Python workers beside an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -26,6 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs its own tasks and not the whole history of the frame.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -38,5 +50,6 @@ def hash_share(key: Column, share: float) -> Column:
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` chosen by the hash of ``key``; all of them if there are fewer."""
+    bound_batches(df.sparkSession)
     total = df.count()
     return df if total <= rows else df.filter(hash_share(F.col(key), rows / total))
