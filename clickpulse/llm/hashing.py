@@ -90,10 +90,17 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     for step in range(1, width):
         windows = windows * scale + hashes[step:step + len(windows)]
     windows = mix(windows)
+    spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+    for start, end in spans:
+        if end - start >= width:
+            windows[start:end - width + 1].sort()
+    fresh = np.concatenate(([True], windows[1:] != windows[:-1]))
     sets = []
-    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+    for start, end in spans:
         if end - start >= width:
-            sets.append(np.unique(windows[start:end - width + 1]))
+            own = fresh[start:end - width + 1]
+            own[0] = True  # the text before may have ended with the same shingle
+            sets.append(windows[start:end - width + 1][own])
         elif end > start:
             whole = np.array([end - start], np.uint64)
             for place in range(start, end):
@@ -102,3 +109,14 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         else:
             sets.append(np.empty(0, np.uint64))
     return sets
+
+
+def set_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """One signed hash for each set of shingles; 0 for an empty one."""
+    sizes = np.array([len(one) for one in sets], np.int64)
+    found, filled = np.zeros(len(sets), np.int64), np.flatnonzero(sizes)
+    if len(filled):
+        starts = np.cumsum(sizes[filled]) - sizes[filled]
+        sums = np.add.reduceat(mix(np.concatenate(sets)), starts)
+        found[filled] = mix(sums + sizes[filled].astype(np.uint64)).view(np.int64)
+    return found

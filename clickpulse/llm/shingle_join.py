@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components
-from clickpulse.llm.hashing import mix, shingle_sets
+from clickpulse.llm.hashing import set_hashes, shingle_sets
 from clickpulse.llm.tables import stored
 
 #: Shingles counted by one task.
@@ -42,10 +42,6 @@ MEETINGS = 4
 _LAST = np.uint64(1 << 63)
 
 
-def _set_hash(shingles: np.ndarray) -> int:
-    return int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else 0
-
-
 def _rank(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many of the first shingles of a set any partner must share one of."""
     return size - (percent * size + 99) // 100 + 1
@@ -161,20 +157,23 @@ def link_sets(ids: list, sets: list[np.ndarray], groups: list, percent: int, key
 
 def _pack(texts: pa.Array, width: int, regions: int) -> list[tuple[int, bytes, bytes, bytes]]:
     """For each region: the sets with shingles in it, how many each has there, and the shingles' lower halves."""
-    unique = {_set_hash(one): one for one in shingle_sets(texts, width) if len(one)}
+    sets = shingle_sets(texts, width)
+    unique = {name: one for name, one in zip(set_hashes(sets).tolist(), sets, strict=True) if len(one)}
     if not unique:
         return []
     shingles = np.concatenate(list(unique.values()))
     owner = np.repeat(np.arange(len(unique), dtype=np.int32), [len(one) for one in unique.values()])
     names = np.array(list(unique), np.int64)
-    region = ((shingles >> np.uint64(32)) % np.uint64(regions)).astype(np.int32)
+    region = ((shingles >> np.uint64(32)) % np.uint64(regions)).astype(np.min_scalar_type(regions))
     order = np.argsort(region, kind="stable")
     cuts = np.searchsorted(region[order], np.arange(regions + 1))
     rows = []
     for place in np.flatnonzero(np.diff(cuts)):
         part = order[cuts[place]:cuts[place + 1]]
-        owners, counts = np.unique(owner[part], return_counts=True)
-        rows.append((int(place), names[owners].tobytes(), counts.astype("<i4").tobytes(), shingles[part].astype("<u4").tobytes()))
+        owners = owner[part]  # in order
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        rows.append((int(place), names[owners[starts]].tobytes(), np.diff(starts, append=len(part)).astype("<i4").tobytes(),
+                     shingles[part].astype("<u4").tobytes()))
     return rows
 
 
@@ -215,20 +214,23 @@ def _profile(text: Column, width: int) -> Column:
     def profile(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
         return pa.StructArray.from_arrays([pa.array([len(one) for one in sets], pa.int64()),
-                                           pa.array([_set_hash(one) for one in sets], pa.int64())], ["n_shingles", "set"])
+                                           pa.array(set_hashes(sets))], ["n_shingles", "set"])
 
     return F.arrow_udf(profile, "n_shingles long, set long")(text)
 
 
 def _ordered_sets(text: Column, width: int, regions: int, frequent: np.ndarray) -> Column:
-    """Each text's shingles in the global order: by hash, frequent ones last; and the hash of the set."""
+    """Each text's shingles in the global order: by hash, frequent ones (sorted) last; and the hash of the set."""
+    known = np.append(frequent, _LAST)  # no name is as large as that
+
     def order(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
         ordered = []
         for one in sets:
             names = ((one >> np.uint64(32)) % np.uint64(regions)) << np.uint64(32) | (one & np.uint64(0xFFFFFFFF))
-            ordered.append(np.sort((one >> np.uint64(1)) | np.where(np.isin(names, frequent), _LAST, np.uint64(0))).tobytes())
-        return pa.StructArray.from_arrays([pa.array(ordered, pa.binary()), pa.array([_set_hash(one) for one in sets], pa.int64())],
+            often = known[frequent.searchsorted(names)] == names
+            ordered.append(np.sort((one >> np.uint64(1)) | np.where(often, _LAST, np.uint64(0))).tobytes())
+        return pa.StructArray.from_arrays([pa.array(ordered, pa.binary()), pa.array(set_hashes(sets))],
                                           ["shingles", "set"])
 
     return F.arrow_udf(order, "shingles binary, set long")(text)
