@@ -25,6 +25,8 @@ from clickpulse.llm.tables import stored
 PIECES_TOGETHER = 4096
 #: Words each process remembers the ids of.
 REMEMBERED = 1 << 18
+#: Letters before this one have one lower-case form and no other spelling.
+WESTERN_END = 0x130
 _PUNCTUATION = b".,;:!?*#$%&|"
 
 
@@ -39,6 +41,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.word = lru_cache(REMEMBERED)(self._word)
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.normalize, self.tokenize = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
+        self.western = {point: self.byte_level.pre_tokenize_str(chr(point))[0][0] for point in range(0x80, WESTERN_END)}
 
     def _word(self, word: bytes) -> bytes:
         core = word.rstrip(_PUNCTUATION)
@@ -47,13 +51,15 @@ class WordTokenizer:
         if word.isalpha():  # bytes: a-z alone, which the tokenizer's own steps leave as they are
             return self._model_ids(word.decode())
         text = word.decode()
-        plain = self.tokenizer.normalizer.normalize_str(text)
+        if text.isalpha() and ord(max(text)) < WESTERN_END:  # normalising only lower-cases these
+            return self._model_ids(text.lower().translate(self.western))
+        plain = self.normalize(text)
         if plain.isalpha():
             return self._model_ids(self.byte_level.pre_tokenize_str(plain)[0][0])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _model_ids(self, piece: str) -> bytes:
-        ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+        ids = [token.id for token in self.tokenize(piece)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
