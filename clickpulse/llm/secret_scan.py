@@ -2,8 +2,9 @@
 
 Patterns propose candidates.  The hash of each candidate's value is then counted
 over the whole corpus by distinct repositories and owners: a value that many
-owners publish is an example from some manual, one that a single owner has looks
-like a working credential.
+owners publish is an example from some manual, one that few have looks like a
+working credential.  Copies of one text count for one owner, because whoever
+copies a document also copies the credentials in it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ _PATTERNS = ((1, re.compile("AKIA[A-Z0-9]{16,}")), (2, re.compile("[0-9a-f]{24,}
 _TOKEN = re.compile("[A-Za-z0-9_+/=-]{20,}")
 _MIXED = re.compile("(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])")
 
+#: A value that more owners than these publish, each in a text of its own, is an example.
+MAX_OWNERS = 5
+
 _SPAN = "array<struct<start:int,kind:int,stop:int,value:string>>"
 
 
@@ -51,29 +55,32 @@ def _candidates(texts: pd.Series) -> pd.Series:
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source",
-                 max_owners: int = 1, keep_text: bool = False) -> DataFrame:
+                 max_owners: int = MAX_OWNERS, keep_text: bool = False) -> DataFrame:
     """All columns of ``docs``, the text only with ``keep_text``, and ``secrets``, the candidates of each row.
 
     A secret has ``start``, ``stop`` (code points, end exclusive), ``kind`` (an
-    index of ``KINDS``), ``repositories`` and ``owners`` (how many publish its
-    value) and ``live`` (at most ``max_owners`` do).  Candidates of kind
+    index of ``KINDS``), ``repositories`` (how many publish its value),
+    ``owners`` (how many do, where equal texts count for one of their owners)
+    and ``live`` (``owners`` is at most ``max_owners``).  Candidates of kind
     ``token`` that are not live are left out.  Null or empty texts have no
     secrets; rows without owner count as one owner.
     """
-    row, spans = "_row", "secrets"
-    found = stored(docs.withColumn(spans, F.pandas_udf(_candidates, _SPAN)(text)).drop(*[] if keep_text else [text])
+    row, copy, spans = "_row", "_copy", "secrets"
+    found = stored(docs.withColumn(spans, F.pandas_udf(_candidates, _SPAN)(text)).withColumn(copy, F.xxhash64(text))
+                   .drop(*[] if keep_text else [text])
                    .withColumn(row, F.monotonically_increasing_id()), "secret-candidates")
-    single = found.select(row, F.col(repository).alias("repository"), F.col(owner).alias("owner"),
+    single = found.select(row, copy, F.col(repository).alias("repository"), F.col(owner).alias("owner"),
                           F.explode(spans).alias("span")).select("*", F.col("span.value").alias("value"))
-    counts = (single.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
-              .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-              .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
-    judged = (single.select(row, "span", "value").join(counts, "value")
+    repositories = (single.select("value", "owner", "repository").distinct()
+                    .groupBy("value").agg(F.count("*").alias("repositories")))
+    owners = (single.groupBy("value", copy).agg(F.max("owner").alias("owner")).select("value", "owner").distinct()
+              .groupBy("value").agg(F.count("*").alias("owners")))
+    judged = (single.select(row, "span", "value").join(repositories, "value").join(owners, "value")
               .withColumn("live", F.col("owners") <= max_owners)
               .filter(F.col("live") | (F.col("span.kind") < KINDS.index("token")))
               .groupBy(row).agg(F.sort_array(F.collect_list(F.struct(
                   "span.start", "span.kind", "span.stop", "repositories", "owners", "live"))).alias(spans)))
-    return found.drop(spans).join(judged, row, "left").drop(row)
+    return found.drop(spans, copy).join(judged, row, "left").drop(row)
 
 
 def listing(spans: Column) -> Column:

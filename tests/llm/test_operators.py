@@ -96,13 +96,25 @@ def test_longest_rule_wins(spark):
     assert {row.verdict for row in url_filter.match_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
-def test_secrets_of_one_owner_are_live(spark):
+def test_secrets_of_few_owners_are_live(spark):
     # made-up credentials
     shared, own = "Zx9" + "aB" * 10, "Qw7" + "cD" * 10
-    rows = [(1, f"see {shared}", "a"), (2, f"see {shared}", "b"), (3, f"é {own} {own}", "a"), (3, f"é {own} {own}", "a"), (4, None, None)]
+    rows = [(key, f"see {shared}" + "!" * key, f"owner {key}") for key in (1, 2, *range(10, 18))]
+    rows += [(3, f"é {own} {own}", "a"), (3, f"é {own} {own}", "a"), (4, None, None)]
     found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), keep_text=True)
     masked = found.select("doc_id", secret_scan.masked(F.col("text"), F.col("secrets")).alias("text"), secret_scan.listing(F.col("secrets")).alias("spans"))
-    assert sorted(map(tuple, masked.collect())) == [(1, f"see {shared}", ""), (2, f"see {shared}", ""), *[(3, "é [secret] [secret]", "token:2:25,token:26:49")] * 2, (4, None, "")]
+    assert sorted(map(tuple, masked.collect())) == sorted([
+        *[(key, text, "") for key, text, _ in rows if key not in (3, 4)], *[(3, "é [secret] [secret]", "token:2:25,token:26:49")] * 2, (4, None, "")])
+
+
+def test_copied_documents_keep_their_secrets_live(spark):
+    # made-up credentials
+    copied, moved = "Zx9" + "aB" * 10, "Qw7" + "cD" * 10
+    rows = [(key, f"see {copied}", f"owner {key}") for key in range(12)] + [(20, f"a {moved}", "a"), (21, f"b {moved}", "b")]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), keep_text=True)
+    assert found.columns == ["doc_id", "text", "source", "secrets"]
+    judged = found.select("doc_id", secret_scan.masked(F.col("text"), F.col("secrets")), F.expr("secrets[0].repositories"), F.expr("secrets[0].owners"))
+    assert sorted(map(tuple, judged.collect())) == [*[(key, "see [secret]", 12, 1) for key in range(12)], (20, "a [secret]", 2, 2), (21, "b [secret]", 2, 2)]
 
 
 def test_statistics_match_a_plain_version(spark):
