@@ -81,6 +81,15 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return {row["lang"]: [place["value"] for place in row["profile"]] for row in sums.collect()}
 
 
+def has_letters(text: Column) -> Column:
+    """False for texts that are null or have no letters, which no prototypes could give a language."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, words or "")) for words in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify_language(text: Column, prototypes: dict[str, list[float]]) -> Column:
     """A struct of ``lang`` and ``score``, the cosine with that language's prototype (0 to 1).
 

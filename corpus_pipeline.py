@@ -17,8 +17,13 @@ from clickpulse.llm.tables import read, stored
 
 
 def drop_undetermined_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents without any text in a language: null texts and those without letters."""
+    """Rejects documents without any text in a language: null texts and those without letters.
+
+    Without labelled documents no language can be told, and all texts with letters are kept.
+    """
     prototypes = language_id.learn_languages(docs)
+    if not prototypes:
+        return docs.filter(language_id.has_letters(F.col("text")))
     return docs.filter(language_id.identify_language(F.col("text"), prototypes)["lang"] != language_id.UNDETERMINED)
 
 

@@ -157,6 +157,12 @@ def test_texts_without_letters_have_no_language(docs):
     assert language_id.learn_languages(docs.limit(0)) == {}
 
 
+def test_documents_without_labels_pass_the_language_stage(spark, docs, sf001):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = [sorted(str(row.doc_id) for row in corpus_pipeline.drop_undetermined_language(spark, rows, sf001).collect()) for rows in (docs, unlabelled)]
+    assert kept[0] == kept[1] == sorted(map(str, [*range(8), 3, None]))
+
+
 def test_packing_keeps_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(docs, path, size=64).toPandas()
