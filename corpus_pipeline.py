@@ -37,9 +37,18 @@ def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keeps of each group of similar documents the one with the smallest id.
 
     Documents without id are kept; of rows that repeat an id and a text, one is.
+    Ids may repeat with other texts, as in corpora merged from several sources, so
+    rows are compared and removed by a number of their own.
     """
-    groups = stored(shingle_join.link_similar_texts(docs).filter("component_id <> doc_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    row = "_row"
+    rows = stored(docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())), "numbered-documents")
+    linked = shingle_join.link_similar_texts(rows, key=row).filter(F.col("component_id") != F.col(row)).select("component_id", row)
+    linked = stored(linked, "similar-documents")
+    members = linked.union(linked.select("component_id").distinct().select("component_id", F.col("component_id").alias(row)))
+    firsts = (members.join(rows.select(row, "doc_id"), row).groupBy("component_id")
+              .agg(F.min(F.struct("doc_id", row)).alias("first")).select(f"first.{row}"))
+    others = members.select(row).join(firsts, row, "left_anti")
+    return rows.join(others, row, "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -163,6 +163,13 @@ def test_documents_without_labels_pass_the_language_stage(spark, docs, sf001):
     assert kept[0] == kept[1] == sorted(map(str, [*range(8), 3, None]))
 
 
+def test_a_repeated_id_does_not_remove_another_text(spark, sf001):
+    one, other, third, fourth = (" ".join(words(seed, 30)) for seed in range(4))
+    rows = [(2, one), (2, other), (1, one), (9, third), (8, third + " x"), (7, fourth), (7, fourth + " x"), (None, one)]
+    kept = corpus_pipeline.drop_similar_documents(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), sf001).collect()
+    assert len(kept) == 5 and {(row.doc_id, row.text) for row in kept} == {(1, one), (2, other), (8, third + " x"), (7, fourth), (None, one)}
+
+
 def test_packing_keeps_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(docs, path, size=64).toPandas()
