@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.tables import bounded_sample
+from clickpulse.llm.tables import bounded_sample_of_each
 
 UNDETERMINED = "und"
 SIZE = 512
@@ -60,9 +60,10 @@ def _shared_profiles() -> Profiles:
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                     max_rows: int = 20_000) -> dict[str, list[float]]:
-    """Prototypes by language, from about ``max_rows`` rows of ``labelled`` chosen by the hash of ``key``.
+    """Prototypes by language, each from about ``max_rows`` rows of ``labelled`` chosen by the hash of ``key``.
 
-    Rows without a language, or whose text has no letters, teach nothing.
+    Languages with fewer rows are learned from all of them, however many others
+    have.  Rows without a language, or whose text has no letters, teach nothing.
     """
     def bundled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -73,7 +74,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         for name, total in sums.items():
             yield pd.DataFrame({"lang": [name], "profile": [total.astype(float)]})
 
-    rows = bounded_sample(labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()), key, max_rows)
+    rows = bounded_sample_of_each(labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()), lang, key, max_rows)
     sums = (rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
             .mapInPandas(bundled, "lang string, profile array<double>")
             .select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))

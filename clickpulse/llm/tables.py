@@ -53,3 +53,13 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     bound_batches(df.sparkSession)
     total = df.count()
     return df if total <= rows else df.filter(hash_share(F.col(key), rows / total))
+
+
+def bounded_sample_of_each(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of each ``group`` chosen by the hash of ``key``; all of a group that has fewer."""
+    bound_batches(df.sparkSession)
+    large = df.groupBy(F.col(group).alias("name")).agg(F.count("*").alias("total")).filter(F.col("total") > rows).collect()
+    chosen = F.lit(True)
+    for name, total in large:
+        chosen = F.when(F.col(group).eqNullSafe(F.lit(name)), hash_share(F.col(key), rows / total)).otherwise(chosen)
+    return df.filter(chosen)

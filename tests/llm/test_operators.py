@@ -157,6 +157,15 @@ def test_texts_without_letters_have_no_language(docs):
     assert language_id.learn_languages(docs.limit(0)) == {}
 
 
+def test_rare_languages_are_learned(spark):
+    common = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("the common words").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([(5000, "žluťoučký kůň", "cs"), (5001, "wysoki dąb", "pl")], common.schema)
+    prototypes = language_id.learn_languages(common.union(rare), max_rows=20)
+    assert sorted(prototypes) == ["cs", "en", "pl"]
+    # texts of one language are alike here, so the prototype's length is the number of texts learned
+    assert 0 < np.linalg.norm(prototypes["en"]) < 100
+
+
 def test_documents_without_labels_pass_the_language_stage(spark, docs, sf001):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = [sorted(str(row.doc_id) for row in corpus_pipeline.drop_undetermined_language(spark, rows, sf001).collect()) for rows in (docs, unlabelled)]
