@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import (byte_bpe, decision_list, language_id, packing, quality_grades, secret_scan, shingle_join, url_filter,
-                            vector_dedup, warc)
+from clickpulse.llm import (byte_bpe, decision_list, importance, language_id, packing, pair_bpe, periodic_runs, quality_grades,
+                            secret_scan, shingle_join, url_filter, vector_dedup, warc)
 from clickpulse.llm.tables import new_folder, read, stored
 
 #: (host, path, verdict) of the listed addresses.
@@ -126,3 +126,28 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings linked with others at a cosine of 0.95 or more, in groups of which one is kept."""
     return vector_dedup.link_near_vectors(read(spark, folder, "embeddings"))
+
+
+def document_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of each document by the vocabulary with special tokens, with digests of its ids and of the decoded text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return (docs.select("doc_id", pair_bpe.encode_text(F.col("text"), path).alias("ids"))
+            .select("doc_id", "ids", pair_bpe.decode_text(F.col("ids"), path).alias("decoded"))
+            .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How like the benchmark texts each document is, and the quarter of the longer ones drawn for it."""
+    return importance.draw_like_target(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def collapsed_documents(docs: DataFrame) -> DataFrame:
+    """The strongest run of repeated words of each document, with digests of all its runs and of its text without repetitions."""
+    found = docs.select("doc_id", periodic_runs.find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    listing = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return (found.withColumn("run", periodic_runs.strongest_run(F.col("runs")))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "run.start", "run.length", "run.period",
+                    F.expr("1000 * run.length DIV run.period").alias("exponent_milli"),
+                    F.sha2(listing, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
