@@ -1,10 +1,10 @@
 """Byte-pair encoding of many words at once through an index of pair occurrences.
 
-The new words of a batch are laid out one after another.  An index maps every
+The new words and marks of a batch are laid out one after another.  An index maps every
 mergeable pair to all its positions.  The pairs are then merged in ascending
 order of rank, each at all its positions together, and only the lists of the pairs
 beside a merge change.  A merge can only make pairs of a higher rank, so no rank
-comes twice and a word of any length costs time in proportion to its merges.
+comes twice and a piece of any length costs time in proportion to its merges.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 #: Splits a text into the pieces that are encoded separately.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Words each process remembers the ids of, and the longest of them.
-REMEMBERED, LONGEST_REMEMBERED = 1 << 18, 64
-#: Bytes of new words indexed together; a longer word is indexed alone.
+#: Pieces each process remembers the ids of, and the longest of them.
+REMEMBERED, LONGEST_REMEMBERED = 1 << 19, 64
+#: Letters of new pieces indexed together; a longer piece is indexed alone.
 INDEXED_TOGETHER = 1 << 18
-_SPACES = re.compile(r"\s\s")
-_PIECE_END, _WORD_END, _MERGED = -1, -2, -3
+_PIECE_END, _MERGED = -1, -2
+_END = b"\xff"  # a byte that UTF-8 doesn't use parts the pieces
 
 
 def _byte_letters() -> dict[str, int]:
@@ -66,9 +66,7 @@ class PairBpe:
             stored = json.load(file)
         vocabulary, letters = stored["model"]["vocab"], _byte_letters()
         self.tokens = {number: bytes(map(letters.__getitem__, token)) for token, number in vocabulary.items()}
-        self.byte_ids = [0] * 256
-        for letter, byte in letters.items():
-            self.byte_ids[byte] = vocabulary[letter]
+        self.byte_ids = np.array([vocabulary[letter] for letter in sorted(letters, key=letters.__getitem__)])
         self.ranks: dict[tuple[int, int], int] = {}
         self.merges: list[tuple[int, int, int]] = []
         made: dict[int, int] = {}
@@ -78,50 +76,51 @@ class PairBpe:
                 raise ValueError(f"merge {rank} in {path} uses a token that only a later merge makes")
             self.ranks[pair] = made[joined] = rank
             self.merges.append((*pair, joined))
+        byte_of = {int(number): byte for byte, number in enumerate(self.byte_ids)}
+        self.byte_ids[_END[0]] = _PIECE_END
+        self.byte_ranks = np.full((256, 256), -1, np.int64)
+        for rank, (left, right, _) in enumerate(self.merges):
+            if left in byte_of and right in byte_of:
+                self.byte_ranks[byte_of[left], byte_of[right]] = rank
+        self.byte_ranks[_END[0]] = self.byte_ranks[:, _END[0]] = -1
         special = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self.tokens |= {number: token.encode() for token, number in special.items()}
         self.special = {token: np.array([number], "<u4").tobytes() for token, number in special.items()}
         self.find_special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.known = dict(self.special)
 
-    def _words(self, text: str) -> list[str]:
-        """Parts of ``text`` that no piece crosses, cut before single spaces where that is enough."""
+    def _split(self, text: str) -> list[str]:
+        """The pieces of ``text``, special tokens among them."""
         if self.find_special and self.find_special.search(text):
-            return [word for part in self.find_special.split(text) if part
-                    for word in ([part] if part in self.special else self._words(part))]
-        if _SPACES.search(text):
-            return split_pieces(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+            return [piece for part in self.find_special.split(text) if part
+                    for piece in ([part] if part in self.special else split_pieces(part))]
+        return split_pieces(text)
 
     def encode_batch(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
-        split = list(map(self._words, texts))
+        split = list(map(self._split, texts))
         if len(self.known) > REMEMBERED:
             self.known = dict(self.special)
         fresh = list(set(chain.from_iterable(split)) - self.known.keys())
         for group in _groups(fresh):
-            self.known.update(zip(group, self.encode_words(group), strict=True))
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in fresh:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
+            self.known.update(zip(group, self.encode_pieces(group), strict=True))
+        encoded = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        for piece in fresh:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self.known[piece]
         return encoded
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word, all merged together."""
-        symbols: list[int] = [_WORD_END]
-        for word in words:
-            for piece in split_pieces(word):
-                symbols += map(self.byte_ids.__getitem__, piece.encode())
-                symbols.append(_PIECE_END)
-            symbols.append(_WORD_END)
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, all merged together."""
+        letters = np.frombuffer(b"".join([_END + piece.encode() for piece in pieces]) + _END, np.uint8)
+        ranks = self.byte_ranks[letters[:-1], letters[1:]]
+        order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks < 0):]
+        cuts = np.flatnonzero(np.diff(ranks[order], prepend=-1, append=-1)).tolist()
+        places = order.tolist()
+        positions = defaultdict(list, {int(ranks[places[start]]): places[start:end] for start, end in zip(cuts, cuts[1:], strict=False)})
+        symbols = self.byte_ids[letters].tolist()
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        positions: defaultdict[int, list[int]] = defaultdict(list)
         rank_of = self.ranks.get
-        for place, rank in enumerate(map(rank_of, zip(symbols, symbols[1:], strict=False))):
-            if rank is not None:
-                positions[rank].append(place)
         active = list(positions)
         heapq.heapify(active)
         while active:
@@ -141,9 +140,8 @@ class PairBpe:
                             heapq.heappush(active, new)
                         positions[new].append(start)
         kept = np.array(symbols, np.int64)
-        kept = kept[(kept != _MERGED) & (kept != _PIECE_END)]
-        ends = np.flatnonzero(kept == _WORD_END)
-        ids = kept.astype("<u4")
+        kept = kept[kept != _MERGED]
+        ends, ids = np.flatnonzero(kept == _PIECE_END).tolist(), kept.astype("<u4")
         return [ids[start + 1:end].tobytes() for start, end in zip(ends, ends[1:], strict=False)]
 
     def decode(self, ids: bytes) -> str:
@@ -151,16 +149,16 @@ class PairBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def _groups(words: list[str]) -> Iterator[list[str]]:
-    """``words`` in groups of bounded size."""
+def _groups(pieces: list[str]) -> Iterator[list[str]]:
+    """``pieces`` in groups of bounded size."""
     start, size = 0, 0
-    for place, word in enumerate(words):
-        size += len(word)
+    for place, piece in enumerate(pieces):
+        size += len(piece)
         if size > INDEXED_TOGETHER and place > start:
-            yield words[start:place]
-            start, size = place, len(word)
-    if start < len(words):
-        yield words[start:]
+            yield pieces[start:place]
+            start, size = place, len(piece)
+    if start < len(pieces):
+        yield pieces[start:]
 
 
 @lru_cache(2)
