@@ -24,10 +24,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Splits a text into the pieces that are encoded separately.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Splits a text into the pieces that are encoded separately; words, the most frequent, are tried first.
+PIECES = regex.compile(r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces each process remembers the ids of, and the longest of them.
-REMEMBERED, LONGEST_REMEMBERED = 1 << 19, 64
+REMEMBERED, LONGEST_REMEMBERED = 1 << 20, 64
 #: Letters of new pieces indexed together; a longer piece is indexed alone.
 INDEXED_TOGETHER = 1 << 18
 _PIECE_END, _MERGED = -1, -2
@@ -67,14 +67,15 @@ class PairBpe:
         vocabulary, letters = stored["model"]["vocab"], _byte_letters()
         self.tokens = {number: bytes(map(letters.__getitem__, token)) for token, number in vocabulary.items()}
         self.byte_ids = np.array([vocabulary[letter] for letter in sorted(letters, key=letters.__getitem__)])
-        self.ranks: dict[tuple[int, int], int] = {}
+        self.ranks_before: defaultdict[int, dict[int, int]] = defaultdict(dict)  # by the right token, then the left one
+        self.ranks_after: defaultdict[int, dict[int, int]] = defaultdict(dict)
         self.merges: list[tuple[int, int, int]] = []
         made: dict[int, int] = {}
         for rank, (left, right) in enumerate(stored["model"]["merges"]):
             pair, joined = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
             if any(token not in made and len(self.tokens[token]) > 1 for token in pair):
                 raise ValueError(f"merge {rank} in {path} uses a token that only a later merge makes")
-            self.ranks[pair] = made[joined] = rank
+            self.ranks_before[pair[1]][pair[0]] = self.ranks_after[pair[0]][pair[1]] = made[joined] = rank
             self.merges.append((*pair, joined))
         byte_of = {int(number): byte for byte, number in enumerate(self.byte_ids)}
         self.byte_ids[_END[0]] = _PIECE_END
@@ -120,12 +121,12 @@ class PairBpe:
         positions = defaultdict(list, {int(ranks[places[start]]): places[start:end] for start, end in zip(cuts, cuts[1:], strict=False)})
         symbols = self.byte_ids[letters].tolist()
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        rank_of = self.ranks.get
         active = list(positions)
         heapq.heapify(active)
         while active:
             rank = heapq.heappop(active)
             left, right, joined = self.merges[rank]
+            rank_before, rank_after = self.ranks_before[joined].get, self.ranks_after[joined].get
             for place in sorted(positions.pop(rank)):
                 other = after[place]
                 if symbols[place] != left or symbols[other] != right:
@@ -133,8 +134,7 @@ class PairBpe:
                 symbols[place], symbols[other] = joined, _MERGED
                 following, previous = after[other], before[place]
                 after[place], before[following] = following, place
-                for start, pair in ((previous, (symbols[previous], joined)), (place, (joined, symbols[following]))):
-                    new = rank_of(pair)
+                for start, new in ((previous, rank_before(symbols[previous])), (place, rank_after(symbols[following]))):
                     if new is not None:
                         if new not in positions:
                             heapq.heappush(active, new)
