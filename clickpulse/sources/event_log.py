@@ -25,15 +25,19 @@ POSITION = ("partition", "seq")
 
 
 def is_json_object(text: Column) -> Column:
-    """True for text that is one JSON object, with nothing after it.
+    """True for text that is one JSON object, with nothing before or after it.
 
     Junk, arrays, null, cut-short text and single-quoted names are False; a
-    repeated name is allowed.
+    repeated name is allowed.  Spark's functions stop reading where the outermost
+    value ends, so the text is read as the member of an object and as the item of an
+    array: no ending of its own closes both.
     """
+    as_member = F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
+    as_item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     strict = F.from_json(text, "found string, broken string",
                          {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & strict["broken"].isNull(), F.lit(False))
+    well_quoted = ~text.contains("'") | strict["broken"].isNull()
+    return F.coalesce(text.rlike(r"^\s*\{") & as_member & as_item & well_quoted, F.lit(False))
 
 
 def typed_fields(parsed: Column) -> list[Column]:

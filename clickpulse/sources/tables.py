@@ -53,8 +53,9 @@ MAX_FILES_PER_TRIGGER = 1000
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Read a stored table as a stream of its files, oldest first.
 
-    A table may be a single Parquet file or a folder of them; the glob over the
-    table name covers both while keeping the folder as the base path.
+    A table may be a single Parquet file or a folder of them.  Spark takes a single
+    file as a stream only through a pattern, so the last letter of the name is one;
+    it matches that name alone.
     """
     use_utc(spark)
     reader = (spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
@@ -62,7 +63,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name) + "*")
+    return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:

@@ -92,7 +92,9 @@ def test_round_trip_on_odd_rows(spark, odd_dir):
 def test_only_one_whole_object_is_a_message(spark):
     from clickpulse.sources.event_log import is_json_object
     cases = {'{"a":1}': True, '{}': True, ' {"a":1,"a":2} ': True, '{"a":1} xyz': False, '{"a":1}{"b":2}': False,
-             '{"a":1},{"b":2}': False, "{'a':1}": False, "[1]": False, "null": False, "": False, '{"a":': False}
+             '{"a":1},{"b":2}': False, "{'a':1}": False, "[1]": False, "null": False, "": False, '{"a":': False,
+             '{"a":1}] x': False, '{"a":1}} x': False, '{"a":1}]': False, '{"a":1}}': False, '{"a":1},"b":2': False, '1},{"a":1': False,
+             '{"a":1,}': False, '{"a":"it\'s [1]} {"}': True, '{"a":{"b":[1,{}]}}\n': True, '"a":1': False}
     rows = spark.createDataFrame([(text,) for text in cases], "text string").select("text", is_json_object(F.col("text")).alias("ok"))
     assert {row.text: row.ok for row in rows.collect()} == cases
 

@@ -31,7 +31,8 @@ def stage(src_dir: str, name: str, dest: str, parts: range, repeat_tail: int = 0
     for i in parts:
         lo = max(0, i * size - (repeat_tail if i else 0))
         chunk = table.slice(lo, size + (i * size - lo))
-        path = f"{dest}/{name}.parquet-{i:05d}"
+        os.makedirs(f"{dest}/{name}.parquet", exist_ok=True)
+        path = f"{dest}/{name}.parquet/part-{i:05d}.parquet"
         pq.write_table(chunk, path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
@@ -56,6 +57,17 @@ def two_runs(spark, sf001, root, name, start, repeat_tail=0):
         run(start(tables.read_stream(spark, f"{root}/in", name, max_files_per_trigger=1)))
 
 
+def test_a_stream_reads_the_named_table_alone(spark, sf001, staged):
+    stage(sf001, "raw_events", f"{staged}/in", range(1))
+    neighbour = f"{staged}/in/raw_events.parquet_old"
+    spark.read.parquet(f"{staged}/in/raw_events.parquet").write.parquet(neighbour)
+    for folder in (f"{staged}/in", sf001):  # a folder of files, and a single file
+        events = tables.read_stream(spark, folder, "raw_events").select("seq")
+        out = f"{staged}/{os.path.basename(folder)}-out"
+        run(events.writeStream.option("checkpointLocation", f"{out}-ck").trigger(availableNow=True).format("parquet").start(out))
+        assert spark.read.parquet(out).count() == tables.raw_events(spark, folder).count()
+
+
 def test_product_and_session_tables_survive_restart(spark, sf001, staged):
     def start_products(stream):
         return q.start_product_analytics(stream, f"{staged}/products", f"{staged}/history", f"{staged}/ck1",
@@ -98,7 +110,7 @@ def test_session_changelog_stream_equals_batch(spark, sf001, staged):
 
 def test_changelog_batch_rerun_is_idempotent(spark, sf001, staged):
     stage(sf001, "raw_events", f"{staged}/in", range(PARTS))
-    events = spark.read.schema(schemas.RAW_EVENTS).parquet(f"{staged}/in")
+    events = spark.read.schema(schemas.RAW_EVENTS).parquet(f"{staged}/in/raw_events.parquet")
     batch = changelog_stream_batch(events)
     writer = q._changelog_batch(f"{staged}/history", f"{staged}/state")
     writer(batch, 0)
