@@ -42,10 +42,11 @@ def _record_fields(df: DataFrame, columns: list[str]) -> list[Column]:
 
 
 def encode_records(rows: DataFrame, key_columns: list[str], value_columns: list[str]) -> DataFrame:
-    """Add record_key and record_value JSON columns for an upsert topic."""
+    """The key, and record_key and record_value as JSON for an upsert topic; ``seq`` stays where there is one."""
     key = F.to_json(F.struct(*_record_fields(rows, key_columns)), KEEP_NULLS)
     value = F.to_json(F.struct(*_record_fields(rows, value_columns)), KEEP_NULLS)
-    return rows.select(*key_columns[:1], key.alias("record_key"), value.alias("record_value"))
+    position = [name for name in ("seq",) if name in rows.columns]
+    return rows.select(*position, *key_columns[:1], key.alias("record_key"), value.alias("record_value"))
 
 
 def active_user_records(windows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from clickpulse.operators import quality, reports
 from clickpulse.session import job_dir
 from clickpulse.sources import event_log, records, store, tables
 from clickpulse.streaming import queries as q
+from clickpulse.streaming import topics
 
 
 def _await(query) -> None:
@@ -130,6 +131,24 @@ def rollup_job(spark: SparkSession, data_dir: str, source: str = "raw_events",
     return result
 
 
+def stream_rollups_to_topics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER,
+                             root: str | None = None) -> DataFrame:
+    """From JSON messages to the three topics: decode once, keep the rollups current, publish what changes.
+
+    Returns the last record of each product and session as totals.  All records,
+    closed active-user windows included, are in ``root``, in a folder for each topic.
+    """
+    root = root or job_dir(spark, "rollup_topics")
+    log = tables.read_stream(spark, data_dir, "event_log", max_files_per_trigger)
+    _await(q.start_decode_event_log(log, f"{root}/events", f"{root}/checkpoints/events"))
+    started = [topics.start_publishing(topics.follow_events(spark, f"{root}/events"), topic, topics.topic_folder(f"{root}/{topic}"),
+                                       f"{root}/checkpoints/{topic}") for topic in topics.PUBLISHED]
+    for query in started:
+        _await(query)
+    return topics.last_totals(topics.read_topic(spark, f"{root}/{schemas.TOPIC_PRODUCTS}")
+                              .union(topics.read_topic(spark, f"{root}/{schemas.TOPIC_SESSIONS}")))
+
+
 def _newest(spark: SparkSession, root: str, schema) -> DataFrame:
     """Newest committed version of a table written by a foreachBatch job (empty if none)."""
     df = store.read_version(spark, root, schema)
