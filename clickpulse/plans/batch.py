@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import diagnostics, lateness, latest, quality, reports, rollups
+from clickpulse.operators import clock, diagnostics, lateness, latest, quality, reports, rollups
 from clickpulse.plans import jobs
 from clickpulse.session import job_dir
 from clickpulse.sources import encode, event_log, records, tables
@@ -175,6 +175,13 @@ def product_performance_from_records(spark: SparkSession, data_dir: str, start=r
     return reports.performance(rows.where(reports.in_range(start, end)))
 
 
+def key_metrics_by_clock(spark: SparkSession, data_dir: str, first=clock.MONTH_START, last=clock.MONTH_END,
+                         interval_seconds: int = clock.DEFAULT_INTERVAL) -> DataFrame:
+    """The last 24 hours' totals as every refresh of the dashboard saw them, quiet periods included."""
+    versions = records.published_product_totals(tables.sink_records(spark, data_dir))
+    return clock.key_metrics_by_clock(versions, first, last, interval_seconds)
+
+
 # --- upsert logs --------------------------------------------------------------------------
 
 def latest_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,23 +99,39 @@ def with_date_partition(df: DataFrame, time_column: str, name: str = "date") ->
 
 # --- keyed tables: last record per key, deletions applied -------------------------------
 
+def _keyed_values(records: DataFrame, topic: str, key_columns: list[Column], key_names: list[str]) -> DataFrame:
+    """Deletions and JSON-object values of one topic by their keys; records without a usable key are left out."""
+    keyed = (records.where(F.col("topic") == topic)
+                    .where(F.col("record_value").isNull() | is_json_object(F.col("record_value")))
+                    .select(*[c.alias(n) for c, n in zip(key_columns, key_names)], "seq", "record_value", "published_at"))
+    for n in key_names:
+        keyed = keyed.where(F.col(n).isNotNull())
+    return keyed
+
+
 def _last_per_key(records: DataFrame, topic: str, key_columns: list[Column], key_names: list[str]) -> DataFrame:
     """The record with the greatest seq per key among deletions and JSON-object values.
 
     max_by is a partial aggregate, so a key holding a large share of the records
     is combined map-side before the shuffle.
     """
-    keyed = (records.where(F.col("topic") == topic)
-                    .where(F.col("record_value").isNull() | is_json_object(F.col("record_value")))
-                    .select(*[c.alias(n) for c, n in zip(key_columns, key_names)], "seq", "record_value"))
-    for n in key_names:
-        keyed = keyed.where(F.col(n).isNotNull())
-    last = (keyed.groupBy(*key_names)
-                 .agg(F.max_by(F.struct("seq", "record_value"), "seq").alias("r")))
+    last = (_keyed_values(records, topic, key_columns, key_names).groupBy(*key_names)
+            .agg(F.max_by(F.struct("seq", "record_value"), "seq").alias("r")))
     return (last.where(F.col("r.record_value").isNotNull())
                 .select(*key_names, F.col("r.seq").alias("seq"), F.col("r.record_value").alias("record_value")))
 
 
+def published_product_totals(records: DataFrame) -> DataFrame:
+    """Every version of each product's totals with the time it was published; a deletion has no ``update_time``."""
+    key = F.from_json("record_key", _text_struct(["product_id"]))
+    v = F.from_json("record_value", _text_struct(["view_count", "cart_adds", "purchases", "revenue", "update_time"]))
+    return (_keyed_values(records, schemas.TOPIC_PRODUCTS, [key.product_id], ["product_id"])
+            .select("product_id", "seq", "published_at", v.alias("v"))
+            .select("product_id", "seq", "published_at", _conform_count(F.col("v.view_count")).alias("view_count"),
+                    _conform_count(F.col("v.cart_adds")).alias("cart_adds"), _conform_count(F.col("v.purchases")).alias("purchases"),
+                    _conform_amount(F.col("v.revenue")).alias("revenue"), parse_sink_time(F.col("v.update_time")).alias("update_time")))
+
+
 def latest_active_user_windows(records: DataFrame) -> DataFrame:
     """Keyed active-users table: last value per (window_start, window_end) key; NULL counts stay NULL."""
     key = F.from_json("record_key", _text_struct(["window_start", "window_end"]))
@@ -227,6 +243,14 @@ SELECT key AS product_id, seq,
 FROM l WHERE record_value IS NOT NULL
 """
 
+PUBLISHED_PRODUCT_TOTALS_SQL = f"""
+SELECT {_text('product_id', 'record_key')} AS product_id, seq, published_at,
+       {_count('view_count')} AS view_count, {_count('cart_adds')} AS cart_adds, {_count('purchases')} AS purchases,
+       coalesce(TRY_CAST({_text('revenue')} AS DOUBLE), 0.0) AS revenue, {_time('update_time')} AS update_time
+FROM sink_records
+WHERE topic = 'product-analytics' AND (record_value IS NULL OR {_OBJECT}) AND {_text('product_id', 'record_key')} IS NOT NULL
+"""
+
 LATEST_SESSIONS_FROM_RECORDS_SQL = f"""
 WITH c AS (
   SELECT {_text('session_id', 'record_key')} AS key, seq, record_value
