@@ -25,6 +25,9 @@ EVENT_FIELD_NAMES = [n for n, _ in EVENT_FIELDS]
 # Decoded events: arrival position plus the 19 fields.
 RAW_EVENTS = T.StructType([T.StructField("seq", L)] + [T.StructField(n, t) for n, t in EVENT_FIELDS])
 
+# Decoded events of a topic with several partitions: seq is the offset in the partition.
+PARTITIONED_EVENTS = T.StructType([T.StructField("partition", I)] + RAW_EVENTS.fields)
+
 # Raw messages of the event topic.
 EVENT_LOG = T.StructType([T.StructField("seq", L), T.StructField("logged_at", TS),
                           T.StructField("payload", S)])

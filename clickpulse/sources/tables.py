@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse import schemas
 from clickpulse.session import use_utc
@@ -79,6 +82,37 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.load(path).withColumnRenamed("value", "payload").select("payload")
 
 
+def topic_partitions(spark: SparkSession, path: str) -> list[int]:
+    """The partitions of a stored topic: the numbers of its ``partition=<n>`` folders."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found if status.isDirectory()]
+    return sorted(int(name.removeprefix("partition=")) for name in names if name.startswith("partition="))
+
+
+def read_partitioned_topic(spark: SparkSession, path: str, partitions: list[int] | None = None,
+                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A stored topic of several partitions as one stream of (partition, seq, payload), each from its earliest offset.
+
+    The topic is a folder for each partition, ``partition=<n>``, of Parquet files with
+    ``seq``, the record's offset in that partition, and ``payload``.  Every partition is a
+    source of its own, so a query's checkpoint holds the progress of each, and every
+    micro-batch takes files from all of them.  A checkpoint belongs to the partitions it
+    was started with: follow added ones by a query of their own, naming them in
+    ``partitions``; both can write to the same table.
+    """
+    use_utc(spark)
+    streams = []
+    for number in topic_partitions(spark, path) if partitions is None else partitions:
+        reader = spark.readStream.schema("seq long, payload string").option("latestFirst", "false")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        streams.append(reader.parquet(f"{path}/partition={number}").select(F.lit(number).alias("partition"), "seq", "payload"))
+    if not streams:
+        raise ValueError(f"no partitions in {path}")
+    return reduce(DataFrame.union, streams)
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The event topic from its earliest offset as (partition, seq, logged_at, payload).
 
@@ -86,7 +120,6 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
     connector on the classpath.
     """
     use_utc(spark)
-    from pyspark.sql import functions as F
     return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)

@@ -81,6 +81,19 @@ def stream_decode_event_log(spark: SparkSession, data_dir: str, max_files_per_tr
     return spark.read.schema(schemas.RAW_EVENTS).parquet(f"{root}/table")
 
 
+def decode_partitioned_topic(spark: SparkSession, topic: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER,
+                             root: str | None = None) -> DataFrame:
+    """The typed event table decoded from a stored topic of several partitions.
+
+    A record is known by its partition and its offset there (``seq``): equal offsets
+    of different partitions are different records, and one delivered again is not.
+    """
+    root = root or job_dir(spark, "stream_partitioned_events")
+    log = tables.read_partitioned_topic(spark, topic, max_files_per_trigger=max_files_per_trigger)
+    _await(q.start_decode_event_log(log, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.schema(schemas.PARTITIONED_EVENTS).parquet(f"{root}/table")
+
+
 def stream_validate_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """Contract check as events stream in: (seq, event_type, valid, violations) over clean and quarantine."""
     root = root or job_dir(spark, "stream_validated")
