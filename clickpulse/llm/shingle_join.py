@@ -5,17 +5,18 @@ the same beginning share a path.  One walk per set works out its overlap with
 shared paths once, and leaves a subtree as soon as the lengths that remain cannot
 reach the similarity asked for.
 
-Texts are brought together for that in three steps.  First, shingles of no other
-text are counted: a text that shares too few of its shingles has no partner, which
-settles most texts.  Of the others, those with one of their four lowest shingle
-hashes in common meet in a tree.  Last, all that share any shingle of the
+Texts are brought together for that in three steps.  First, the beginnings of all sets
+are compared, where similar sets must agree in several places; that settles most
+texts.  The shingles of the others are put in order of frequency, the rarest first, and
+those of one text alone are dropped.  Texts with one of their four lowest shingle
+hashes in common then meet in a tree.  Last, all that share any shingle of the
 beginnings where partners must agree, and are not yet connected, meet in trees too,
 so that no link is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,24 +28,25 @@ from clickpulse.llm.components import connected_components
 from clickpulse.llm.hashing import set_hashes, shingle_sets
 from clickpulse.llm.tables import stored
 
-#: Shingles counted by one task.
-SHINGLES_TOGETHER = 1 << 20
+#: Shingles counted by one task, and sets put together by one.
+SHINGLES_TOGETHER, SETS_TOGETHER = 1 << 21, 1 << 14
 #: Texts packed at a time; copies among them are sent once.
 TEXTS_PACKED = 2048
-#: Shingles that this many texts share come last in the global order ...
-FREQUENT = 200
-#: ... and so that at most this many do, the limit grows with the input.
-MOST_FREQUENT = 1 << 18
+#: Similar sets agree in this share of their shingles, times the similarity, at their beginnings.
+AGREEMENT = 12
 #: Texts that one tree holds at most, twice that where two slices of a group meet.
 TREE_TEXTS = 512
 #: Lowest hashes by which most partners meet.
 MEETINGS = 4
-_LAST = np.uint64(1 << 63)
+#: Texts with more than one in so many copies are looked up apart.
+HOT_SHARE = 1000
+_HASH, _SIGN = np.uint64((1 << 56) - 1), np.uint64(1 << 63)
+_PACKED = "sets binary, counts binary, shingles binary"
 
 
-def _rank(size: int | np.ndarray, percent: int) -> int | np.ndarray:
-    """How many of the first shingles of a set any partner must share one of."""
-    return size - (percent * size + 99) // 100 + 1
+def _beginning(size: int, percent: int, agreed: int = 1) -> int:
+    """How many of the first shingles of a set hold the first ``agreed`` that it shares with any partner."""
+    return size - (percent * size + 99) // 100 + agreed
 
 
 class PrefixTree:
@@ -127,12 +129,14 @@ class PrefixTree:
             todo += [(child, overlap, passed) for child in node["below"]]
 
 
-def link_sets(ids: list, sets: list[np.ndarray], groups: list, percent: int, key: np.uint64 = np.uint64(0)) -> list[tuple]:
+def link_sets(ids: list, sets: list[np.ndarray], sizes: list[int], groups: list, percent: int,
+              key: np.uint64 = np.uint64(0)) -> list[tuple]:
     """(id, id) pairs that connect all similar sets; sets with equal ``groups`` count as connected.
 
-    Pairs that share a shingle before ``key`` are left to another call.  In the
-    tree, shingles before ``key`` come first, then those that most sets have, so
-    that similar sets share long paths; a shingle that one set has is left out.
+    ``sizes`` may count shingles of one set alone, which ``sets`` leaves out.  Pairs that
+    share a shingle before ``key`` are left to another call.  In the tree, shingles
+    before ``key`` come first, then those that most sets have, so that similar sets
+    share long paths; a shingle that one set has is left out.
     """
     values, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     early = values < key
@@ -141,7 +145,7 @@ def link_sets(ids: list, sets: list[np.ndarray], groups: list, percent: int, key
     parts = np.split(inverse, np.cumsum([len(one) for one in sets])[:-1])
     ranked = [np.sort(ranks[part[counts[part] > 1]]) for part in parts]
     order = sorted(range(len(sets)), key=lambda place: ranked[place].astype(">i4").tobytes())
-    tree = PrefixTree([ranked[place] for place in order], [len(sets[place]) for place in order], percent, int(early.sum()))
+    tree = PrefixTree([ranked[place] for place in order], [sizes[place] for place in order], percent, int(early.sum()))
     first: dict = {}
     for place, original in enumerate(order):
         tree.join(first.setdefault(groups[original], place), place)
@@ -155,59 +159,83 @@ def link_sets(ids: list, sets: list[np.ndarray], groups: list, percent: int, key
             if ids[original] != heads[tree.find(place)]]
 
 
-def _pack(texts: pa.Array, width: int, regions: int) -> list[tuple[int, bytes, bytes, bytes]]:
-    """For each region: the sets with shingles in it, how many each has there, and the shingles' lower halves."""
-    sets = shingle_sets(texts, width)
-    unique = {name: one for name, one in zip(set_hashes(sets).tolist(), sets, strict=True) if len(one)}
-    if not unique:
+def _pack(names: np.ndarray, sets: list[np.ndarray], place_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[tuple[int, bytes, bytes, bytes]]:
+    """For each place that ``place_of`` names for (set, shingle): the sets there, how many shingles each has there, and these."""
+    filled = [place for place, one in enumerate(sets) if len(one)]
+    if not filled:
         return []
-    shingles = np.concatenate(list(unique.values()))
-    owner = np.repeat(np.arange(len(unique), dtype=np.int32), [len(one) for one in unique.values()])
-    names = np.array(list(unique), np.int64)
-    region = ((shingles >> np.uint64(32)) % np.uint64(regions)).astype(np.min_scalar_type(regions))
-    order = np.argsort(region, kind="stable")
-    cuts = np.searchsorted(region[order], np.arange(regions + 1))
+    names, lengths = names[filled], [len(sets[place]) for place in filled]
+    shingles, owners = np.concatenate([sets[place] for place in filled]), np.repeat(np.arange(len(filled), dtype=np.int32), lengths)
+    places = place_of(names[owners], shingles)
+    order = np.argsort(places, kind="stable")
+    places, shingles, owners = places[order].astype(np.int64), shingles[order], owners[order]
+    edges = np.flatnonzero(np.diff(places, prepend=-1, append=-1))
     rows = []
-    for place in np.flatnonzero(np.diff(cuts)):
-        part = order[cuts[place]:cuts[place + 1]]
-        owners = owner[part]  # in order
-        starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        rows.append((int(place), names[owners[starts]].tobytes(), np.diff(starts, append=len(part)).astype("<i4").tobytes(),
-                     shingles[part].astype("<u4").tobytes()))
+    for start, end in zip(edges, edges[1:], strict=False):
+        own = owners[start:end]  # in order
+        starts = np.flatnonzero(np.diff(own, prepend=-1))
+        rows.append((int(places[start]), names[own[starts]].tobytes(), np.diff(starts, append=len(own)).astype("<i4").tobytes(),
+                     shingles[start:end].tobytes()))
     return rows
 
 
-def _by_region(docs: DataFrame, width: int, regions: int) -> DataFrame:
-    """The shingles of all texts, packed by region of the hash range."""
+def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sets, their numbers of shingles and the shingles of packed rows, one after another."""
+    return (np.frombuffer(b"".join(rows["sets"]), np.int64), np.frombuffer(b"".join(rows["counts"]), "<i4"),
+            np.frombuffer(b"".join(rows["shingles"]), np.uint64))
+
+
+def _shared_shingles(texts: DataFrame, width: int, total: int, n_sets: int, percent: int | None = None) -> DataFrame:
+    """For each set of the ``texts`` (one column, or a text and the hash its set must have) the shingles that others have too.
+
+    With ``percent``, only the beginnings of the sets are looked at.  ``total`` and
+    ``n_sets`` say how many shingles and sets to expect.  Returns ``set`` and
+    ``shingles`` in the global order: by frequency, then hash.  A shingle's highest
+    byte tells its frequency.
+    """
+    regions, buckets = total // SHINGLES_TOGETHER + 1, n_sets // SETS_TOGETHER + 1
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), TEXTS_PACKED):
-                if rows := _pack(batch.column(0).slice(start, TEXTS_PACKED), width, regions):
+                part = batch.slice(start, TEXTS_PACKED)
+                sets = shingle_sets(part.column(0), width)
+                names = set_hashes(sets)
+                if percent:
+                    sets = [one[:_beginning(len(one), percent, -(-len(one) // AGREEMENT))] for one in sets]
+                names, chosen = np.unique(names, return_index=True)
+                if part.num_columns > 1:
+                    wanted = part.column(1).to_numpy()
+                    chosen = chosen[np.isin(names, wanted)]
+                    names = names[np.isin(names, wanted)]
+                rows = _pack(names, [sets[place] for place in chosen], lambda _, shingles: ((shingles & _HASH) % np.uint64(regions)).astype(np.min_scalar_type(regions)))
+                if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)],
                                                      ["region", "sets", "counts", "shingles"])
 
-    return docs.mapInArrow(pack, "region long, sets binary, counts binary, shingles binary")
-
-
-def _count_shared(packed: DataFrame, frequent: int) -> DataFrame:
-    """For each set how many of its shingles another set has too; and, without a set, the frequent shingles."""
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        names = np.concatenate([np.frombuffer(one, np.int64) for one in rows["sets"]])
-        counts = np.concatenate([np.frombuffer(one, "<i4") for one in rows["counts"]])
-        shingles = np.concatenate([np.frombuffer(one, "<u4") for one in rows["shingles"]])
-        names, kept = np.unique(names, return_index=True)  # copies count once
-        fresh = np.zeros(len(counts), dtype=bool)
-        fresh[kept] = True
-        shingles, owners = shingles[np.repeat(fresh, counts)], np.repeat(np.flatnonzero(fresh), counts[fresh])
-        values, inverse, times = np.unique(shingles, return_inverse=True, return_counts=True)
-        shared = np.bincount(owners[times[inverse] > 1], minlength=len(counts))[kept]
-        often = (values[times >= frequent].astype(np.int64)) | (int(rows["region"].iloc[0]) << 32)
-        sets, none = names[shared > 0], pd.NA
-        return pd.concat([
-            pd.DataFrame({"set": sets, "shared": shared[shared > 0], "frequent": none}, dtype="Int64"),
-            pd.DataFrame({"set": none, "shared": none, "frequent": often}, dtype="Int64")])
-
-    return packed.groupBy("region").applyInPandas(count, "set long, shared long, frequent long")
+        names, counts, shingles = _unpack(rows)
+        names, first = np.unique(names, return_index=True)  # copies count once
+        starts = np.cumsum(counts) - counts
+        sets = [shingles[start:start + length] & _HASH for start, length in zip(starts[first], counts[first], strict=True)]
+        values, inverse, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        tagged = values | (np.minimum(255, 8 * np.log2(times)).astype(np.uint64) << np.uint64(56))
+        parts = np.split(inverse, np.cumsum(counts[first])[:-1])
+        shared = [tagged[part[times[part] > 1]] for part in parts]
+        return pd.DataFrame(_pack(names, shared, lambda owners, _: owners.view(np.uint64) % np.uint64(buckets)),
+                            columns=["bucket", "sets", "counts", "shingles"])
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        names, counts, shingles = _unpack(rows)
+        owners = np.repeat(names, counts)
+        order = np.lexsort((shingles, owners))
+        owners, shingles = owners[order], shingles[order]
+        edges = np.flatnonzero(np.concatenate(([True], owners[1:] != owners[:-1], [True])))
+        return pd.DataFrame({"set": owners[edges[:-1]],
+                             "shingles": [shingles[start:end].tobytes() for start, end in zip(edges, edges[1:], strict=False)]})
+
+    return (texts.mapInArrow(pack, f"region long, {_PACKED}").groupBy("region").applyInPandas(count, f"bucket long, {_PACKED}")
+            .groupBy("bucket").applyInPandas(gather, "set long, shingles binary"))
 
 
 def _profile(text: Column, width: int) -> Column:
@@ -219,44 +247,28 @@ def _profile(text: Column, width: int) -> Column:
     return F.arrow_udf(profile, "n_shingles long, set long")(text)
 
 
-def _ordered_sets(text: Column, width: int, regions: int, frequent: np.ndarray) -> Column:
-    """Each text's shingles in the global order: by hash, frequent ones (sorted) last; and the hash of the set."""
-    known = np.append(frequent, _LAST)  # no name is as large as that
-
-    def order(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, width)
-        ordered = []
-        for one in sets:
-            names = ((one >> np.uint64(32)) % np.uint64(regions)) << np.uint64(32) | (one & np.uint64(0xFFFFFFFF))
-            often = known[frequent.searchsorted(names)] == names
-            ordered.append(np.sort((one >> np.uint64(1)) | np.where(often, _LAST, np.uint64(0))).tobytes())
-        return pa.StructArray.from_arrays([pa.array(ordered, pa.binary()), pa.array(set_hashes(sets))],
-                                          ["shingles", "set"])
-
-    return F.arrow_udf(order, "shingles binary, set long")(text)
-
-
-def _keys(shingles: Column, percent: int, lowest: int | None) -> Column:
+def _keys(shingles: Column, size: Column, percent: int, lowest: int | None) -> Column:
     """Shingles by which a set meets others: the ``lowest`` by hash, or all among which partners must share one."""
-    def keys(values: pa.Array) -> pa.Array:
+    def keys(values: pa.Array, sizes: pa.Array) -> pa.Array:
         chosen = []
-        for value in values:
+        for value, size in zip(values, sizes.to_pylist(), strict=True):
             one = np.frombuffer(value.as_py(), np.uint64)
-            one = np.sort(one & ~_LAST)[:lowest] if lowest else one[:_rank(len(one), percent)]
-            chosen.append((one ^ _LAST).view(np.int64))  # signed numbers in the same order
+            alone = size - len(one)  # these come first, and no partner has them
+            one = np.sort(one & _HASH)[:lowest] if lowest else one[:max(0, _beginning(size, percent) - alone)]
+            chosen.append((one ^ _SIGN).view(np.int64))  # signed numbers in the same order
         return pa.array(chosen, pa.list_(pa.int64()))
 
-    return F.arrow_udf(keys, "array<long>")(shingles)
+    return F.arrow_udf(keys, "array<long>")(shingles, size)
 
 
 def _meet(sets: DataFrame, percent: int, lowest: int | None) -> DataFrame:
-    """Links found in the trees of sets that share a key; ``sets`` has ``id``, ``component`` and ``shingles``.
+    """Links found in the trees of sets that share a key; ``sets`` has ``id``, ``size``, ``component`` and ``shingles``.
 
     Keys whose sets are all connected need no tree, and keys with the same sets
     need one tree.  Large groups are cut into slices: in the first meeting each
     gets the group's first set, in the last every two slices meet.
     """
-    keyed = sets.select("id", "component", F.explode(_keys(F.col("shingles"), percent, lowest)).alias("key"))
+    keyed = sets.select("id", "component", F.explode(_keys(F.col("shingles"), F.col("size"), percent, lowest)).alias("key"))
     same = [F.bit_xor(F.xxhash64("id")).alias("members"), F.count("*").alias("n"), F.min("id").alias("head")]
     groups = (keyed.groupBy("key").agg(*same, F.min("component").alias("low"), F.max("component").alias("high"))
               .filter("low < high").groupBy("members", "n", "head").agg(F.min("key").alias("key")))
@@ -270,9 +282,9 @@ def _meet(sets: DataFrame, percent: int, lowest: int | None) -> DataFrame:
         tiles = F.transform(every, lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        key = np.uint64(0) if lowest else rows["key"].to_numpy()[:1].view(np.uint64)[0] ^ _LAST
+        key = np.uint64(0) if lowest else rows["key"].to_numpy()[:1].view(np.uint64)[0] ^ _SIGN
         found = link_sets(rows["id"].tolist(), [np.frombuffer(one, np.uint64) for one in rows["shingles"]],
-                          rows["component"].tolist(), percent, key)
+                          rows["size"].tolist(), rows["component"].tolist(), percent, key)
         return pd.DataFrame(found, columns=["id", "other"])
 
     kind = sets.schema["id"].dataType.simpleString()
@@ -291,26 +303,43 @@ def link_similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     profiles = stored(docs.select("id", _profile(F.col("text"), width).alias("found")).select("id", "found.*"), "shingle-profiles")
-    total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    regions = int(total // SHINGLES_TOGETHER + 1)
-    classes = profiles.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("set", "n_shingles").agg(F.min("id").alias("first"))
-
-    counted = stored(_count_shared(_by_region(docs.filter("id IS NOT NULL").select("text"), width, regions),
-                                   max(FREQUENT, total // MOST_FREQUENT)), "shared-shingles")
-    frequent = np.array(sorted(row[0] for row in counted.select("frequent").filter("frequent IS NOT NULL").collect()), np.uint64)
-    promising = (counted.filter("set IS NOT NULL").groupBy("set").agg(F.sum("shared").alias("shared")).join(classes, "set")
-                 .filter(100 * F.col("shared") >= percent * F.col("n_shingles")).select(F.col("first").alias("id"), "set"))
+    n_rows, total = profiles.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    classes = (profiles.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("set", "n_shingles")
+               .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+
+    known_texts = docs.filter("id IS NOT NULL")
+    beginnings = total * (100 - percent) // 100 + total // AGREEMENT
+    agreeing = _shared_shingles(known_texts.select("text"), width, beginnings, n_rows, percent)
+    promising = (agreeing.select("set", (F.length("shingles") / 8).alias("agreed")).join(classes, "set")
+                 .filter(100 * AGREEMENT * F.col("agreed") >= percent * F.col("n_shingles"))
+                 .select(F.col("first").alias("id"), "set", F.col("n_shingles").alias("size")))
     promising = stored(promising, "promising-texts")
-    sets = (docs.join(promising, "id").select("id", "set", _ordered_sets(F.col("text"), width, regions, frequent).alias("found"))
-            .filter("found.set = set").select("id", "found.shingles"))
-    sets = stored(sets, "shingle-sets")
+    n_sets, left = promising.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shared = _shared_shingles(known_texts.join(promising, "id").select("text", "set"), width, left, n_sets)
+    sets = stored(shared.join(promising, "set").select("id", "size", "shingles"), "shingle-sets")
 
     links = stored(_meet(sets.withColumn("component", F.col("id")), percent, MEETINGS), "first-links")
     known = connected_components(links)
     grouped = (sets.join(known.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", F.coalesce("component", "id").alias("component"), "shingles"))
+               .select("id", "size", F.coalesce("component", "id").alias("component"), "shingles"))
     found = connected_components(known.union(_meet(grouped, percent, None)))
-    return (profiles.join(classes, ["set", "n_shingles"], "left")
-            .join(found.withColumnRenamed("node", "first"), "first", "left")
-            .select(F.col("id").alias(key), "n_shingles",
-                    F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id")))
+    heads = (classes.join(found.withColumnRenamed("node", "first"), "first", "left").filter("copies > 1 OR component IS NOT NULL")
+             .select("set", "n_shingles", F.coalesce("component", "first").alias("head"), "copies"))
+    return _with_heads(profiles, stored(heads, "shared-texts"), n_rows).select(
+        F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("head", "id")).alias("component_id"))
+
+
+def _with_heads(profiles: DataFrame, heads: DataFrame, n_rows: int) -> DataFrame:
+    """``profiles`` with the ``head`` of their set, if any.
+
+    The few sets that hold a large share of all rows, fewer than ``HOT_SHARE``, are sent
+    to every task; their rows, and those without words, are then dealt out by id.
+    """
+    is_hot = HOT_SHARE * F.col("copies") > n_rows
+    hot = heads.filter(is_hot).select("set", "n_shingles", F.col("head").alias("hot_head"))
+    dealt = (profiles.join(F.broadcast(hot), ["set", "n_shingles"], "left")
+             .withColumn("settled", F.col("hot_head").isNotNull() | (F.col("n_shingles") == 0))
+             .select("id", "n_shingles", "hot_head", F.when(F.col("settled"), F.xxhash64("id")).otherwise(F.col("set")).alias("set"),
+                     F.when(~F.col("settled"), F.col("n_shingles")).alias("size")))
+    others = heads.filter(~is_hot).select("set", F.col("n_shingles").alias("size"), "head")
+    return dealt.join(others, ["set", "size"], "left").select("id", "n_shingles", F.coalesce("hot_head", "head").alias("head"))

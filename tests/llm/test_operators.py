@@ -57,7 +57,7 @@ def test_trees_find_all_pairs_on_random_sets():
     chosen = random.Random(3)
     base = [np.array(sorted(chosen.sample(range(60), 30)), np.uint64) for _ in range(6)]
     sets = [np.array(sorted({*map(int, one)} ^ set(chosen.sample(range(60), chosen.randint(0, 5)))), np.uint64) for one in base * 12]
-    links = shingle_join.link_sets(list(range(len(sets))), sets, list(range(len(sets))), 75)
+    links = shingle_join.link_sets(list(range(len(sets))), sets, list(map(len, sets)), list(range(len(sets))), 75)
     heads, expected = {key: key for key in range(len(sets))} | dict(links), {key: key for key in range(len(sets))}
     for _ in sets:
         for one, other in itertools.permutations(range(len(sets)), 2):
@@ -210,3 +210,24 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, docs, sf001):
             rows = stage(spark, rows, sf001)
             assert rows.columns == docs.columns
         assert corpus_pipeline.STAGES[-1][1](spark, rows, sf001).count() >= 0
+
+
+def test_similar_texts_survive_small_regions_and_slices(spark, monkeypatch):
+    for name, value in {"SHINGLES_TOGETHER": 500, "SETS_TOGETHER": 7, "TREE_TEXTS": 3, "HOT_SHARE": 20, "TEXTS_PACKED": 5}.items():
+        monkeypatch.setattr(shingle_join, name, value)
+    chosen = random.Random(8)
+    texts: dict[int, str | None] = {}
+    passage = words(90, 25)  # made up for the test: a passage that many texts share, copies, and edits around the limit
+    for group in range(12):
+        base = words(100 + group, chosen.randint(4, 90))
+        for _ in range(chosen.randint(1, 9)):
+            one = list(base)
+            for _ in range(chosen.choice([0, 0, 1, 1, 2, 3])):
+                one[chosen.randrange(len(one))] = f"edit{chosen.randrange(3)}"
+            if chosen.random() < 0.4:
+                one += passage
+            texts[len(texts)] = " ".join(one[:chosen.choice([len(one), len(one), len(one) * 9 // 10])])
+    texts |= {1000 + number: "one text in many copies " * 2 for number in range(30)} | {2000 + number: "" for number in range(20)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    found = {row.doc_id: row.component_id for row in shingle_join.link_similar_texts(docs).collect()}
+    assert found == similar(texts)
