@@ -8,7 +8,7 @@ reach the similarity asked for.
 Texts are brought together for that in three steps.  First, the beginnings of all sets
 are compared, where similar sets must agree in several places; that settles most
 texts.  The shingles of the others are put in order of frequency, the rarest first, and
-those of one text alone are dropped.  Texts with one of their four lowest shingle
+those of one text alone are dropped, with texts that have too many of them.  Texts with one of their four lowest shingle
 hashes in common then meet in a tree.  Last, all that share any shingle of the
 beginnings where partners must agree, and are not yet connected, meet in trees too,
 so that no link is lost.
@@ -264,15 +264,17 @@ def _keys(shingles: Column, size: Column, percent: int, lowest: int | None) -> C
 def _meet(sets: DataFrame, percent: int, lowest: int | None) -> DataFrame:
     """Links found in the trees of sets that share a key; ``sets`` has ``id``, ``size``, ``component`` and ``shingles``.
 
-    Keys whose sets are all connected need no tree, and keys with the same sets
-    need one tree.  Large groups are cut into slices: in the first meeting each
-    gets the group's first set, in the last every two slices meet.
+    Keys whose sets are all connected need no tree, and all keys with the same first
+    set, the head, have one tree together, so that a set is not sent once for every
+    key.  Large groups are cut into slices: in the first meeting each gets the
+    head, in the last every two slices meet.
     """
     keyed = sets.select("id", "component", F.explode(_keys(F.col("shingles"), F.col("size"), percent, lowest)).alias("key"))
-    same = [F.bit_xor(F.xxhash64("id")).alias("members"), F.count("*").alias("n"), F.min("id").alias("head")]
-    groups = (keyed.groupBy("key").agg(*same, F.min("component").alias("low"), F.max("component").alias("high"))
-              .filter("low < high").groupBy("members", "n", "head").agg(F.min("key").alias("key")))
-    member = keyed.join(groups, "key").withColumn("slices", F.ceil(F.col("n") / TREE_TEXTS).cast("int"))
+    heads = (keyed.groupBy("key").agg(F.min("id").alias("head"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("key", "head"))
+    member = stored(keyed.join(heads, "key").groupBy("head", "id").agg(F.min("key").alias("key")), "meetings")
+    trees = member.groupBy("head").agg(F.min("key").alias("key"), F.ceil(F.count("*") / TREE_TEXTS).cast("int").alias("slices"))
+    member = member.drop("key").join(trees, "head")
     own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
     every = F.sequence(F.lit(0), F.col("slices") - 1)
     if lowest:
@@ -288,8 +290,8 @@ def _meet(sets: DataFrame, percent: int, lowest: int | None) -> DataFrame:
         return pd.DataFrame(found, columns=["id", "other"])
 
     kind = sets.schema["id"].dataType.simpleString()
-    return (member.select("key", "id", F.explode(tiles).alias("tile")).join(sets, "id")
-            .groupBy("key", "tile").applyInPandas(link, f"id {kind}, other {kind}"))
+    return (member.select("head", "key", "id", F.explode(tiles).alias("tile")).join(sets, "id")
+            .groupBy("head", "tile").applyInPandas(link, f"id {kind}, other {kind}"))
 
 
 def link_similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 75) -> DataFrame:
@@ -316,7 +318,8 @@ def link_similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id",
     promising = stored(promising, "promising-texts")
     n_sets, left = promising.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     shared = _shared_shingles(known_texts.join(promising, "id").select("text", "set"), width, left, n_sets)
-    sets = stored(shared.join(promising, "set").select("id", "size", "shingles"), "shingle-sets")
+    sets = stored(shared.join(promising, "set").filter(100 * F.length("shingles") / 8 >= percent * F.col("size"))
+                  .select("id", "size", "shingles"), "shingle-sets")
 
     links = stored(_meet(sets.withColumn("component", F.col("id")), percent, MEETINGS), "first-links")
     known = connected_components(links)
