@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm.components import connected_components
 from clickpulse.llm.hashing import set_hashes, shingle_sets
 from clickpulse.llm.tables import stored
+from clickpulse.llm.url_filter import bloom_filter, may_contain
 
 #: Shingles counted by one task, and sets put together by one.
 SHINGLES_TOGETHER, SETS_TOGETHER = 1 << 21, 1 << 14
@@ -185,11 +186,14 @@ def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.frombuffer(b"".join(rows["shingles"]), np.uint64))
 
 
-def _shared_shingles(texts: DataFrame, width: int, total: int, n_sets: int, percent: int | None = None) -> DataFrame:
-    """For each set of the ``texts`` (one column, or a text and the hash its set must have) the shingles that others have too.
+def _shared_shingles(texts: DataFrame, width: int, total: int, n_sets: int, percent: int | None = None,
+                     wanted: np.ndarray | None = None) -> DataFrame:
+    """For each set of the ``texts`` (one column) the shingles that others have too.
 
-    With ``percent``, only the beginnings of the sets are looked at.  ``total`` and
-    ``n_sets`` say how many shingles and sets to expect.  Returns ``set`` and
+    With ``percent``, only the beginnings of the sets are looked at.  ``wanted`` is a
+    Bloom filter of the sets to look at, by hash; it saves sending texts to be joined
+    with a list of sets, and the few others that it lets through do no harm.
+    ``total`` and ``n_sets`` say how many shingles and sets to expect.  Returns ``set`` and
     ``shingles`` in the global order: by frequency, then hash.  A shingle's highest
     byte tells its frequency.
     """
@@ -198,16 +202,13 @@ def _shared_shingles(texts: DataFrame, width: int, total: int, n_sets: int, perc
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), TEXTS_PACKED):
-                part = batch.slice(start, TEXTS_PACKED)
-                sets = shingle_sets(part.column(0), width)
-                names = set_hashes(sets)
+                sets = shingle_sets(batch.column(0).slice(start, TEXTS_PACKED), width)
+                names, chosen = np.unique(set_hashes(sets), return_index=True)
                 if percent:
                     sets = [one[:_beginning(len(one), percent, -(-len(one) // AGREEMENT))] for one in sets]
-                names, chosen = np.unique(names, return_index=True)
-                if part.num_columns > 1:
-                    wanted = part.column(1).to_numpy()
-                    chosen = chosen[np.isin(names, wanted)]
-                    names = names[np.isin(names, wanted)]
+                if wanted is not None:
+                    passed = may_contain(wanted, names)
+                    names, chosen = names[passed], chosen[passed]
                 rows = _pack(names, [sets[place] for place in chosen], lambda _, shingles: ((shingles & _HASH) % np.uint64(regions)).astype(np.min_scalar_type(regions)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)],
@@ -309,15 +310,15 @@ def link_similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id",
     classes = (profiles.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("set", "n_shingles")
                .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
 
-    known_texts = docs.filter("id IS NOT NULL")
+    known_texts = docs.filter("id IS NOT NULL").select("text")
     beginnings = total * (100 - percent) // 100 + total // AGREEMENT
-    agreeing = _shared_shingles(known_texts.select("text"), width, beginnings, n_rows, percent)
+    agreeing = _shared_shingles(known_texts, width, beginnings, n_rows, percent)
     promising = (agreeing.select("set", (F.length("shingles") / 8).alias("agreed")).join(classes, "set")
                  .filter(100 * AGREEMENT * F.col("agreed") >= percent * F.col("n_shingles"))
                  .select(F.col("first").alias("id"), "set", F.col("n_shingles").alias("size")))
     promising = stored(promising, "promising-texts")
     n_sets, left = promising.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    shared = _shared_shingles(known_texts.join(promising, "id").select("text", "set"), width, left, n_sets)
+    shared = _shared_shingles(known_texts, width, left, n_sets, wanted=bloom_filter(promising, F.col("set")))
     sets = stored(shared.join(promising, "set").filter(100 * F.length("shingles") / 8 >= percent * F.col("size"))
                   .select("id", "size", "shingles"), "shingle-sets")
 

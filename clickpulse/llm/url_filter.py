@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 #: 64-bit words in a block of the filter; a key sets one bit in each.
 WORDS = 4
-#: Blocks at most: 4 MB of filter, whatever the length of the list.
-MAX_BLOCKS = 1 << 17
+#: Blocks at most, 32 MB of filter.  Beyond some 20 million keys it lets ever more through to the exact join.
+MAX_BLOCKS = 1 << 20
 KEYS_PER_BLOCK = 16
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,18 +38,16 @@ def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     return (values >> np.uint64(32)) % np.uint64(blocks), np.uint64(1) << places
 
 
-def bloom_filter(keys: DataFrame, key: str) -> np.ndarray:
-    """A blocked Bloom filter of ``keys[key]``, at most ``MAX_BLOCKS`` rows of ``WORDS`` words."""
+def bloom_filter(keys: DataFrame, hashed: Column) -> np.ndarray:
+    """A blocked Bloom filter of ``hashed``, a 64-bit hash of each key: at most ``MAX_BLOCKS`` rows of ``WORDS`` words."""
     count = keys.count()
     blocks = min(MAX_BLOCKS, max(1, count // KEYS_PER_BLOCK))
-    value = F.xxhash64(key)
     words = [F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(value, {6 * word}) & 63 AS INT))")).alias(f"w{word}")
              for word in range(WORDS)]
-    rows = (keys.select(value.alias("value"))
-            .groupBy(F.expr(f"shiftrightunsigned(value, 32) % {blocks}").alias("block")).agg(*words).collect())
+    rows = (keys.select(hashed.alias("value"))
+            .groupBy(F.expr(f"shiftrightunsigned(value, 32) % {blocks}").alias("block")).agg(*words).toPandas())
     table = np.zeros((blocks, WORDS), dtype=np.uint64)
-    for row in rows:
-        table[row["block"]] = np.array(row[1:], dtype=np.int64).view(np.uint64)
+    table[rows["block"]] = rows.drop(columns="block").to_numpy(np.int64).view(np.uint64)
     return table
 
 
@@ -75,7 +73,7 @@ def match_urls(pages: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
                    F.max(F.size(F.split("host", r"\."))).alias("labels")))
     shape = listed.agg(F.collect_set("cut"), F.max("labels")).first()  # distinct path lengths: a few dozen
     lengths, labels = sorted(shape[0]), shape[1] or 1
-    table = bloom_filter(listed, "rule")
+    table = bloom_filter(listed, F.xxhash64("rule"))
 
     @F.arrow_udf("array<boolean>")
     def possible(keys: pa.Array) -> pa.Array:
@@ -83,8 +81,9 @@ def match_urls(pages: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
         return pa.ListArray.from_arrays(pa.array(np.asarray(keys.offsets) - keys.offsets[0].as_py(), pa.int32()),
                                         pa.array(found))
 
-    pages = pages.drop("host", "path", "rule", "verdict") if url not in ("host", "path", "rule", "verdict") else pages
-    split = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    kept = [name for name in pages.columns if name == url or name not in ("host", "path", "rule", "verdict")]
+    split = pages.select(F.struct(*kept).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    split = split.withColumn("deal", F.when(F.col("host") == "", F.monotonically_increasing_id()).otherwise(-1))  # these have no partner
     suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(labels))),
                            lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count))
     cuts = F.filter(F.array(*[F.lit(length) for length in lengths]).cast("array<int>"),
@@ -95,7 +94,8 @@ def match_urls(pages: DataFrame, rules: DataFrame, url: str = "url", unlisted: s
              .withColumn("hit", possible(F.transform("keys", lambda key: F.xxhash64(key)))))
     hits = (asked.select("host", "path", F.explode(F.filter("keys", lambda key, place: F.get("hit", place))).alias("rule"))
             .join(listed.select("rule", "verdict"), "rule")
-            .groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("found")))
-    return (split.join(hits, ["host", "path"], "left")
-            .withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", F.lit(unlisted))})
-            .drop("found"))
+            .groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.length("rule")).alias("found"))
+            .withColumn("deal", F.lit(-1).cast("long")))
+    return (split.join(hits, ["host", "path", "deal"], "left")
+            .select("page.*", *[name for name in ("host", "path") if name not in kept], F.col("found.rule").alias("rule"),
+                    F.coalesce("found.verdict", F.lit(unlisted)).alias("verdict")))

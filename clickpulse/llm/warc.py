@@ -42,8 +42,10 @@ def find_revisits(pages: DataFrame, payload: Column, key: str) -> DataFrame:
     sized = pages.withColumn("n_bytes", F.length(payload).cast("long")).withColumn("digest", F.sha2(payload, 256))
     repeated = stored(sized.filter(F.col("n_bytes") >= SMALLEST_REVISITED).groupBy("digest")
                       .agg(F.min(key).alias("first_key"), F.count("*").alias("n")).filter("n > 1").drop("n"), "repeated-pages")
-    return (sized.join(repeated, "digest", "left")
-            .withColumn("refers_to", F.when(F.col("first_key") != F.col(key), F.col("first_key"))).drop("first_key"))
+    first = F.col("first.first_key")
+    return (sized.alias("page").join(repeated.alias("first"), F.col("page.digest") == F.col("first.digest"), "left")
+            .select(*[F.col(f"page.`{name}`") for name in sized.columns if name != "refers_to"],
+                    F.when(first != F.col(f"page.`{key}`"), first).alias("refers_to")))
 
 
 def write_archives(pages: DataFrame, path: str, payload: str, key: str, url: str) -> None:

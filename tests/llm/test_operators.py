@@ -90,8 +90,9 @@ def test_longest_rule_wins(spark):
             "http://b.com/": ("com/", "allow"), "http://b.com": (None, "allow"), "http://xexample.net/fr/?a": ("net/fr/", "block"),
             "http://b.com?x=/en/": (None, "allow"), "no url": (None, "allow"), None: (None, "allow"), "x://net/es/": ("net/es/", "block")}
     rules = spark.createDataFrame(queries.URL_RULES, "host string, path string, verdict string")
-    pages = spark.createDataFrame([(url, "mine") for url in urls] * 2, "url string, rule string")
+    pages = spark.createDataFrame([(url, "mine") for url in urls] * 2, "url string, rule string").withColumn("found", F.lit("kept"))
     found = url_filter.match_urls(pages, rules).collect()
+    assert {row.found for row in found} == {"kept"}
     assert len(found) == 2 * len(urls) and {row.url: (row.rule, row.verdict) for row in found} == urls
     assert {row.verdict for row in url_filter.match_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
