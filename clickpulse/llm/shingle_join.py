@@ -42,7 +42,8 @@ MEETINGS = 4
 #: Texts with more than one in so many copies are looked up apart.
 HOT_SHARE = 1000
 _HASH, _SIGN = np.uint64((1 << 56) - 1), np.uint64(1 << 63)
-_PACKED = "sets binary, counts binary, shingles binary"
+_PACKED = "sets binary, sizes binary, counts binary, shingles binary"
+_COLUMNS = ["sets", "sizes", "counts", "shingles"]
 
 
 def _beginning(size: int, percent: int, agreed: int = 1) -> int:
@@ -160,12 +161,13 @@ def link_sets(ids: list, sets: list[np.ndarray], sizes: list[int], groups: list,
             if ids[original] != heads[tree.find(place)]]
 
 
-def _pack(names: np.ndarray, sets: list[np.ndarray], place_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[tuple[int, bytes, bytes, bytes]]:
-    """For each place that ``place_of`` names for (set, shingle): the sets there, how many shingles each has there, and these."""
+def _pack(names: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray],
+          place_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> list[tuple[int, bytes, bytes, bytes, bytes]]:
+    """For each place that ``place_of`` names for (set, shingle): the sets there, their sizes, how many shingles each has there, and these."""
     filled = [place for place, one in enumerate(sets) if len(one)]
     if not filled:
         return []
-    names, lengths = names[filled], [len(sets[place]) for place in filled]
+    names, sizes, lengths = names[filled], sizes[filled].astype("<i4"), [len(sets[place]) for place in filled]
     shingles, owners = np.concatenate([sets[place] for place in filled]), np.repeat(np.arange(len(filled), dtype=np.int32), lengths)
     places = place_of(names[owners], shingles)
     order = np.argsort(places, kind="stable")
@@ -175,15 +177,14 @@ def _pack(names: np.ndarray, sets: list[np.ndarray], place_of: Callable[[np.ndar
     for start, end in zip(edges, edges[1:], strict=False):
         own = owners[start:end]  # in order
         starts = np.flatnonzero(np.diff(own, prepend=-1))
-        rows.append((int(places[start]), names[own[starts]].tobytes(), np.diff(starts, append=len(own)).astype("<i4").tobytes(),
+        rows.append((int(places[start]), names[own[starts]].tobytes(), sizes[own[starts]].tobytes(), np.diff(starts, append=len(own)).astype("<i4").tobytes(),
                      shingles[start:end].tobytes()))
     return rows
 
 
-def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sets, their numbers of shingles and the shingles of packed rows, one after another."""
-    return (np.frombuffer(b"".join(rows["sets"]), np.int64), np.frombuffer(b"".join(rows["counts"]), "<i4"),
-            np.frombuffer(b"".join(rows["shingles"]), np.uint64))
+def _unpack(rows: pd.DataFrame) -> list[np.ndarray]:
+    """The sets, their sizes, their numbers of shingles here and these shingles, of packed rows one after another."""
+    return [np.frombuffer(b"".join(rows[name]), kind) for name, kind in zip(_COLUMNS, (np.int64, "<i4", "<i4", np.uint64), strict=True)]
 
 
 def _shared_shingles(texts: DataFrame, width: int, total: int, n_sets: int, percent: int | None = None,
@@ -193,9 +194,11 @@ def _shared_shingles(texts: DataFrame, width: int, total: int, n_sets: int, perc
     With ``percent``, only the beginnings of the sets are looked at.  ``wanted`` is a
     Bloom filter of the sets to look at, by hash; it saves sending texts to be joined
     with a list of sets, and the few others that it lets through do no harm.
-    ``total`` and ``n_sets`` say how many shingles and sets to expect.  Returns ``set`` and
-    ``shingles`` in the global order: by frequency, then hash.  A shingle's highest
-    byte tells its frequency.
+    ``total`` and ``n_sets`` say how many shingles and sets to expect.
+
+    Returns ``id`` (the hash of the set), ``size`` (how many shingles it has in all) and
+    ``shingles`` in the global order: by frequency, then hash.  A shingle's highest byte
+    tells its frequency.
     """
     regions, buckets = total // SHINGLES_TOGETHER + 1, n_sets // SETS_TOGETHER + 1
 
@@ -204,18 +207,19 @@ def _shared_shingles(texts: DataFrame, width: int, total: int, n_sets: int, perc
             for start in range(0, len(batch), TEXTS_PACKED):
                 sets = shingle_sets(batch.column(0).slice(start, TEXTS_PACKED), width)
                 names, chosen = np.unique(set_hashes(sets), return_index=True)
+                sizes = np.array([len(one) for one in sets])
                 if percent:
                     sets = [one[:_beginning(len(one), percent, -(-len(one) // AGREEMENT))] for one in sets]
                 if wanted is not None:
                     passed = may_contain(wanted, names)
                     names, chosen = names[passed], chosen[passed]
-                rows = _pack(names, [sets[place] for place in chosen], lambda _, shingles: ((shingles & _HASH) % np.uint64(regions)).astype(np.min_scalar_type(regions)))
+                rows = _pack(names, sizes[chosen], [sets[place] for place in chosen], lambda _, shingles: ((shingles & _HASH) % np.uint64(regions)).astype(np.min_scalar_type(regions)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)],
-                                                     ["region", "sets", "counts", "shingles"])
+                                                     ["region", *_COLUMNS])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        names, counts, shingles = _unpack(rows)
+        names, sizes, counts, shingles = _unpack(rows)
         names, first = np.unique(names, return_index=True)  # copies count once
         starts = np.cumsum(counts) - counts
         sets = [shingles[start:start + length] & _HASH for start, length in zip(starts[first], counts[first], strict=True)]
@@ -223,20 +227,20 @@ def _shared_shingles(texts: DataFrame, width: int, total: int, n_sets: int, perc
         tagged = values | (np.minimum(255, 8 * np.log2(times)).astype(np.uint64) << np.uint64(56))
         parts = np.split(inverse, np.cumsum(counts[first])[:-1])
         shared = [tagged[part[times[part] > 1]] for part in parts]
-        return pd.DataFrame(_pack(names, shared, lambda owners, _: owners.view(np.uint64) % np.uint64(buckets)),
-                            columns=["bucket", "sets", "counts", "shingles"])
+        return pd.DataFrame(_pack(names, sizes[first], shared, lambda owners, _: owners.view(np.uint64) % np.uint64(buckets)),
+                            columns=["bucket", *_COLUMNS])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        names, counts, shingles = _unpack(rows)
-        owners = np.repeat(names, counts)
+        names, sizes, counts, shingles = _unpack(rows)
+        owners, sizes = np.repeat(names, counts), np.repeat(sizes, counts)
         order = np.lexsort((shingles, owners))
-        owners, shingles = owners[order], shingles[order]
+        owners, sizes, shingles = owners[order], sizes[order], shingles[order]
         edges = np.flatnonzero(np.concatenate(([True], owners[1:] != owners[:-1], [True])))
-        return pd.DataFrame({"set": owners[edges[:-1]],
+        return pd.DataFrame({"id": owners[edges[:-1]], "size": sizes[edges[:-1]],
                              "shingles": [shingles[start:end].tobytes() for start, end in zip(edges, edges[1:], strict=False)]})
 
     return (texts.mapInArrow(pack, f"region long, {_PACKED}").groupBy("region").applyInPandas(count, f"bucket long, {_PACKED}")
-            .groupBy("bucket").applyInPandas(gather, "set long, shingles binary"))
+            .groupBy("bucket").applyInPandas(gather, "id long, size long, shingles binary"))
 
 
 def _profile(text: Column, width: int) -> Column:
@@ -290,9 +294,9 @@ def _meet(sets: DataFrame, percent: int, lowest: int | None) -> DataFrame:
                           rows["size"].tolist(), rows["component"].tolist(), percent, key)
         return pd.DataFrame(found, columns=["id", "other"])
 
-    kind = sets.schema["id"].dataType.simpleString()
-    return (member.select("head", "key", "id", F.explode(tiles).alias("tile")).join(sets, "id")
-            .groupBy("head", "tile").applyInPandas(link, f"id {kind}, other {kind}"))
+    # members grow with the texts; merging plans the same join for them at every size
+    return (member.select("head", "key", "id", F.explode(tiles).alias("tile")).join(sets.hint("merge"), "id")
+            .groupBy("head", "tile").applyInPandas(link, "id long, other long"))
 
 
 def link_similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 75) -> DataFrame:
@@ -313,22 +317,21 @@ def link_similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id",
     known_texts = docs.filter("id IS NOT NULL").select("text")
     beginnings = total * (100 - percent) // 100 + total // AGREEMENT
     agreeing = _shared_shingles(known_texts, width, beginnings, n_rows, percent)
-    promising = (agreeing.select("set", (F.length("shingles") / 8).alias("agreed")).join(classes, "set")
-                 .filter(100 * AGREEMENT * F.col("agreed") >= percent * F.col("n_shingles"))
-                 .select(F.col("first").alias("id"), "set", F.col("n_shingles").alias("size")))
-    promising = stored(promising, "promising-texts")
+    shared = F.length("shingles") / 8
+    promising = stored(agreeing.filter(100 * AGREEMENT * shared >= percent * F.col("size")).select("id", "size"), "promising-sets")
     n_sets, left = promising.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    shared = _shared_shingles(known_texts, width, left, n_sets, wanted=bloom_filter(promising, F.col("set")))
-    sets = stored(shared.join(promising, "set").filter(100 * F.length("shingles") / 8 >= percent * F.col("size"))
-                  .select("id", "size", "shingles"), "shingle-sets")
+    sets = _shared_shingles(known_texts, width, left, n_sets, wanted=bloom_filter(promising, F.col("id")))
+    sets = stored(sets.filter(100 * shared >= percent * F.col("size")), "shingle-sets")
 
     links = stored(_meet(sets.withColumn("component", F.col("id")), percent, MEETINGS), "first-links")
     known = connected_components(links)
     grouped = (sets.join(known.withColumnRenamed("node", "id"), "id", "left")
                .select("id", "size", F.coalesce("component", "id").alias("component"), "shingles"))
     found = connected_components(known.union(_meet(grouped, percent, None)))
-    heads = (classes.join(found.withColumnRenamed("node", "first"), "first", "left").filter("copies > 1 OR component IS NOT NULL")
-             .select("set", "n_shingles", F.coalesce("component", "first").alias("head"), "copies"))
+    nodes = found.union(found.select("component", "component").distinct()).withColumnRenamed("node", "set")
+    firsts = nodes.join(classes, "set").groupBy("component").agg(F.min("first").alias("head"))
+    heads = (classes.join(nodes.join(firsts, "component").select("set", "head"), "set", "left").filter("copies > 1 OR head IS NOT NULL")
+             .select("set", "n_shingles", F.coalesce("head", "first").alias("head"), "copies"))
     return _with_heads(profiles, stored(heads, "shared-texts"), n_rows).select(
         F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("head", "id")).alias("component_id"))
 
