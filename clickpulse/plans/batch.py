@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import clock, diagnostics, lateness, latest, quality, reports, rollups
+from clickpulse.operators import behaviour, clock, diagnostics, lateness, latest, quality, reports, rollups, sales
 from clickpulse.plans import jobs
 from clickpulse.session import job_dir
 from clickpulse.sources import encode, event_log, records, tables
@@ -136,6 +136,33 @@ def backfill_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_product_table(spark, tables.raw_events(spark, data_dir), job_dir(spark, "product_table"))
 
 
+# --- sales and behaviour ------------------------------------------------------------------
+
+def daily_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the events into the table of sales per day and category; the same ``root`` goes on with its table."""
+    return sales.load_daily_sales(spark, tables.raw_events(spark, data_dir), root or job_dir(spark, "daily_sales"))
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product visits that went from view to cart to purchase, per category."""
+    return behaviour.conversion_funnel(tables.raw_events(spark, data_dir))
+
+
+def revenue_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and revenue by the outside site that brought the visitor."""
+    return behaviour.revenue_by_referrer(tables.raw_events(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first day come back on each later day."""
+    return behaviour.user_retention(tables.raw_events(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same session, with their lift."""
+    return behaviour.products_bought_together(tables.raw_events(spark, data_dir))
+
+
 # --- publishing the rollups ---------------------------------------------------------------
 
 def _publish(spark: SparkSession, encoded: DataFrame, name: str) -> DataFrame:

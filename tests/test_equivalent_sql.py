@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickpulse.operators import reports, rollups
+from clickpulse.operators import behaviour, reports, rollups, sales
 from clickpulse.plans import batch
 from clickpulse.sources import event_log, records, tables
 from tests.conftest import duck_for
@@ -41,6 +41,11 @@ CASES = [
     (reports.CATEGORY_REVENUE_SHARE_SQL, batch.category_revenue_share),
     (reports.TREND_TIME_LABELS_SQL, batch.trend_time_labels),
     (reports.FORMAT_KEY_METRICS_SQL, batch.format_key_metrics),
+    (sales.DAILY_SALES_SQL, batch.daily_sales),
+    (behaviour.CONVERSION_FUNNEL_SQL, batch.conversion_funnel),
+    (behaviour.REVENUE_BY_REFERRER_SQL, batch.revenue_by_referrer),
+    (behaviour.USER_RETENTION_SQL, batch.user_retention),
+    (behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL, batch.products_bought_together),
 ]
 
 
