@@ -46,7 +46,8 @@ class WordTokenizer:
 
     def _word(self, word: bytes) -> bytes:
         core = word.rstrip(_PUNCTUATION)
-        if len(core) < len(word) and core.decode().lower()[-1:].isalpha():  # a token never spans a letter and such a mark
+        if len(core) < len(word) and (core[-1:].isalpha() or self.normalize(core.decode())[-1:].isalpha()):
+            # a token never spans a letter and such a mark; normalising may have split one off the letter
             return self.word(core) + self.word(word[len(core):])
         if word.isalpha():  # bytes: a-z alone, which the tokenizer's own steps leave as they are
             return self._model_ids(word.decode())

@@ -75,7 +75,7 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, text: str =
     """Fit on about ``max_rows`` of ``ratings`` (``key`` and ``grade``), chosen by the hash of ``key``.
 
     Ratings without key or grade, and texts without rating, teach nothing.
-    Without any rating all texts get the same score.
+    Without any rating of a text all texts get the same score.
     """
     rated = bounded_sample(ratings.filter(F.col(key).isNotNull() & F.col("grade").isNotNull()), key, max_rows)
 
@@ -84,6 +84,8 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, text: str =
         for batch in batches:
             examples += [features(words) for words in batch["text"]]
             grades += batch["grade"].tolist()
+        if not examples:
+            return
         model = fit(examples, np.array(grades, dtype=np.int64), n_grades)
         yield pd.DataFrame({"weights": [model.weights.astype("<f4").tobytes()], "thresholds": [model.thresholds.tolist()]})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import io
 import os
 import random
 import re
@@ -71,7 +72,7 @@ def test_records_of_one_stream_are_split_at_their_lengths():
     records = [(b"WARC/1.1\r\nContent-Length: %d" % len(body), body) for body in (b"", b"a\r\n\r\nb", b"x" * 200_000)]
     stream = b"".join(head + b"\r\n\r\n" + body + b"\r\n\r\n" for head, body in records)
     for data in (gzip.compress(stream), gzip.compress(stream[:50]) + gzip.compress(stream[50:])):
-        assert list(warc.split_records(warc.inflate(data))) == records
+        assert list(warc.split_records(warc.inflate(io.BytesIO(data)))) == records
 
 
 def test_secret_patterns():
