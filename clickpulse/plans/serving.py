@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.operators import reports
 from clickpulse.sources import records, tables
 
-# Totals of the product versions last updated within two instants.
-TOTALS_IN_RANGE = """
-WITH served AS (SELECT * FROM product_analytics WHERE update_time >= :start AND update_time <= :end)
-SELECT sum(view_count) AS total_views, sum(cart_adds) AS total_cart_adds,
-       sum(purchases) AS total_purchases, sum(revenue) AS total_revenue
-FROM served
+# What each table saw on each day between two instants: a quick look at whether all three keep up.
+DAILY_ACTIVITY = """
+WITH activity AS (
+  SELECT update_time AS moment, product_id AS product, NULL AS session, NULL AS users FROM product_analytics
+  UNION ALL SELECT session_start, NULL, session_id, NULL FROM user_sessions
+  UNION ALL SELECT window_start, NULL, NULL, active_users FROM active_users)
+SELECT to_date(moment) AS day, count(DISTINCT product) AS products_updated, count(DISTINCT session) AS sessions_started,
+       max(users) AS busiest_minute
+FROM activity WHERE moment BETWEEN :start AND :end
+GROUP BY to_date(moment) ORDER BY day
 """
 
 
@@ -45,11 +49,10 @@ def answer(spark: SparkSession, sql: str, params: dict | None = None) -> DataFra
     return spark.sql(sql, args=params or {})
 
 
-def serving_sql(spark: SparkSession, data_dir: str, sql: str = TOTALS_IN_RANGE, params: dict | None = None) -> DataFrame:
+def serving_sql(spark: SparkSession, data_dir: str, sql: str = DAILY_ACTIVITY, params: dict | None = None) -> DataFrame:
     """Register the serving tables of a folder and answer one SQL statement.
 
-    By default it answers the dashboard's key-metrics statement for the
-    default report range.
+    By default it tells what each table saw per day of the default report range.
     """
     register_from_folder(spark, data_dir)
     if params is None:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse import schemas
-from clickpulse.operators import latest, lateness, quality, rollups
+from clickpulse.operators import latest, lateness, quality, reports, rollups
 from clickpulse.plans import batch, jobs, serving
 from clickpulse.session import job_dir
 from clickpulse.sources import encode, records, store, tables
@@ -86,10 +86,11 @@ def test_serving_sql_binds_named_parameters(spark, sf001):
                          {"least": 2}).first().n
     expected = tables.session_updates(spark, sf001).where(F.coalesce("page_views", F.lit(0)) >= 2).count()
     assert got == expected
-    totals = serving.serving_sql(spark, sf001).first()
-    history = batch.key_metrics_history(spark, sf001).first()
-    assert totals.total_views == history.total_views
-    assert totals.total_revenue == pytest.approx(history.total_revenue)
+    days = serving.serving_sql(spark, sf001).collect()
+    starts = tables.session_updates(spark, sf001).where(F.col("session_start").between(reports.DEFAULT_START, reports.DEFAULT_END))
+    by_day = dict(starts.groupBy(F.to_date("session_start")).agg(F.count_distinct(F.coalesce("session_id", F.lit("null")))).collect())
+    assert {row.day: row.sessions_started for row in days if row.sessions_started} == by_day
+    assert sum(row.products_updated for row in days) > 0 and max(row.busiest_minute or 0 for row in days) > 0
     assert serving.answer(spark, "SELECT COUNT(*) AS n FROM active_users").first().n == \
         records.active_user_records(tables.sink_records(spark, sf001)).count()
 
