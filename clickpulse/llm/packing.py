@@ -44,10 +44,13 @@ class WordTokenizer:
         self.normalize, self.tokenize = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
         self.western = {point: self.byte_level.pre_tokenize_str(chr(point))[0][0] for point in range(0x80, WESTERN_END)}
 
+    def _ends_in_letter(self, word: str) -> bool:
+        """Is the last character a letter, also once it is normalised, which splits marks off some letters?"""
+        return word[-1:].isalpha() and (word[-1] < chr(WESTERN_END) or self.normalize(word)[-1:].isalpha())
+
     def _word(self, word: bytes) -> bytes:
         core = word.rstrip(_PUNCTUATION)
-        if len(core) < len(word) and (core[-1:].isalpha() or self.normalize(core.decode())[-1:].isalpha()):
-            # a token never spans a letter and such a mark; normalising may have split one off the letter
+        if len(core) < len(word) and (core[-1:].isalpha() or self._ends_in_letter(core.decode())):  # no token spans a letter and such a mark
             return self.word(core) + self.word(word[len(core):])
         if word.isalpha():  # bytes: a-z alone, which the tokenizer's own steps leave as they are
             return self._model_ids(word.decode())
