@@ -24,7 +24,7 @@ from clickpulse.llm.tables import stored
 #: Pieces packed together by one call; their last sequences are the only loosely filled ones.
 PIECES_TOGETHER = 4096
 #: Words each process remembers the ids of.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 #: Letters before this one have one lower-case form and no other spelling.
 WESTERN_END = 0x130
 _PUNCTUATION = b".,;:!?*#$%&|"
