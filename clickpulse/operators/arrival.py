@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 1 << 20
 MAX_BLOCKS = 1 << 16
+SAMPLE_PER_BLOCK = 64
 KINDS = ("max", "min", "count", "sum")
 
 
@@ -56,19 +57,29 @@ class Running:
 
 def seq_blocks(rows: DataFrame, order: str = "seq", rows_per_block: int = ROWS_PER_BLOCK,
                max_blocks: int = MAX_BLOCKS) -> Column:
-    """A block number for each row: equal-width ranges of ``order``.
+    """A block number for each row: consecutive ranges of ``order`` with about equally many rows.
 
-    One small aggregate (min, max, count of the order column) sizes the blocks
-    so that there are about count / rows_per_block of them, never more than
-    ``max_blocks``.  Arithmetic stays in 64-bit integers.
+    There are about count / rows_per_block blocks, never more than ``max_blocks``.  Their
+    borders are percentiles of a random sample of ``SAMPLE_PER_BLOCK`` positions a block, so
+    bursts, gaps and far-off positions leave the blocks even.  The sample only places the
+    borders: every row gets a block.  A row's block is found by bisection.
     """
-    stats = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    count = rows.count()
+    blocks = max(1, min(max_blocks, math.ceil(count / rows_per_block)))
+    if blocks == 1:
         return F.lit(0).cast("long")
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    blocks = max(1, min(max_blocks, math.ceil(n / rows_per_block)))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    return F.expr(f"(`{order}` - CAST({lo} AS BIGINT)) div CAST({width} AS BIGINT)")
+    share = min(1.0, blocks * SAMPLE_PER_BLOCK / count)
+    sample = rows.select(order) if share == 1.0 else rows.select(order).sample(share, seed=1)
+    shares = [i / blocks for i in range(1, blocks)]
+    found = sample.agg(F.percentile_approx(order, shares, 4 * blocks + 10_000).alias("borders")).first()["borders"]
+    borders = sorted(set(found or []))
+    if not borders:
+        return F.lit(0).cast("long")
+    steps = [1 << bit for bit in reversed(range(len(borders).bit_length()))]
+    table = ",".join(map(str, borders))
+    # how many borders are at or before the row: add each power of two that stays within them
+    return F.expr(f"""aggregate(array({",".join(map(str, steps))}), 0L, (passed, step) ->
+        if(coalesce(get(from_json('[{table}]', 'array<bigint>'), int(passed + step - 1)) <= `{order}`, false), passed + step, passed))""")
 
 
 def _combine(kind: str, a: Column, b: Column) -> Column:

@@ -28,8 +28,7 @@ def _parts(spark: SparkSession, log_root: str, snapshot_root: str, schema, befor
     frames = []
     if snap is not None:
         frames.append(store.read_version(spark, snapshot_root, schema, snap))
-    tail = [v for v in store.committed_versions(spark, log_root)
-            if (snap is None or v > snap) and (before is None or v < before)]
+    tail = [v for v in store.committed_versions(spark, log_root, after=snap) if before is None or v < before]
     paths = [store.committed_path(spark, log_root, v) for v in tail]
     if paths:
         frames.append(spark.read.schema(schema).parquet(*paths))

@@ -19,7 +19,7 @@ from clickpulse.operators import quality, reports
 from clickpulse.session import job_dir
 from clickpulse.sources import event_log, records, store, tables
 from clickpulse.streaming import queries as q
-from clickpulse.streaming import topics
+from clickpulse.streaming import late_rows, topics
 
 
 def _await(query) -> None:
@@ -39,6 +39,17 @@ def stream_active_users(spark: SparkSession, data_dir: str, max_files_per_trigge
     return spark.read.schema(schemas.ACTIVE_USERS_ROW).parquet(f"{root}/table")
 
 
+def late_rows_dropped(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
+    """Per closed window: rows the active-user job dropped as late in all its runs under ``root``, and those a replay finds."""
+    root = root or job_dir(spark, "late_rows")
+    events = tables.read_stream(spark, data_dir, "raw_events", max_files_per_trigger)
+    with q.LateRows(spark) as late:
+        query = late_rows.start_noted_active_users(events, f"{root}/windows", f"{root}/checkpoint")
+        _await(query)
+        q.record_late_rows(spark, query, late, f"{root}/late_rows")
+    return late_rows.late_rows_by_window(tables.raw_events(spark, data_dir), late_rows.read_batch_windows(spark, f"{root}/windows"))
+
+
 def stream_product_analytics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = tables.MAX_FILES_PER_TRIGGER, root: str | None = None) -> DataFrame:
     """The product table kept current from the event stream (upserted by product_id)."""
     root = root or job_dir(spark, "stream_products")

@@ -101,3 +101,14 @@ def test_out_of_order_versions_match_equivalent_sql(spark, sf001, rows_per_block
     expected = duck_for(sf001).execute(diagnostics.OUT_OF_ORDER_VERSIONS_SQL).df()
     assert_same(diagnostics.out_of_order_versions(tables.product_updates(spark, sf001), rows_per_block=rows_per_block),
                 expected)
+
+
+def test_a_far_off_position_leaves_the_blocks_even(spark):
+    from pyspark.sql import functions as F
+
+    from clickpulse.operators.arrival import seq_blocks
+    rows = spark.range(100_000).select(F.when(F.col("id") == 0, 10 ** 15).otherwise(F.col("id")).alias("seq"))
+    sizes = [row["count"] for row in rows.groupBy(seq_blocks(rows, rows_per_block=1000).alias("block")).count().collect()]
+    assert sum(sizes) == 100_000 and len(sizes) >= 90 and max(sizes) < 2000
+    ordered = rows.select("seq", seq_blocks(rows, rows_per_block=1000).alias("block")).orderBy("seq").collect()
+    assert all(a.block <= b.block for a, b in zip(ordered, ordered[1:]))
