@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from clickpulse import schemas
 from clickpulse.functions.events import PURCHASE, is_type
-from clickpulse.functions.time import utc_date
+from clickpulse.functions.time import to_millis, utc_date
 from clickpulse.sources import keyed, store
 
 #: What tells purchases apart: the event id, or the arrival position of one without.
@@ -27,11 +27,33 @@ COUNTED = T.StructType([T.StructField("event_id", T.StringType()), T.StructField
 COMPACT_EVERY = 20
 
 
-def counted_purchases(events: DataFrame) -> DataFrame:
+def first_purchases(events: DataFrame, fields: list[str]) -> DataFrame:
     """Purchase rows that count: of those with one event id the first to arrive, and all without an id."""
     rows = events.where(is_type(PURCHASE)).withColumn("unnamed_seq", F.when(F.col("event_id").isNull(), F.col("seq")))
-    return (rows.groupBy(*KEYS).agg(F.min_by(F.struct("seq", *_FIELDS), "seq").alias("first")).select(*KEYS, "first.*")
-            .withColumn("newer", -F.col("seq")).select(*COUNTED.fieldNames()))
+    return rows.groupBy(*KEYS).agg(F.min_by(F.struct("seq", *fields), "seq").alias("first")).select(*KEYS, "first.*")
+
+
+def counted_purchases(events: DataFrame) -> DataFrame:
+    """The purchases that count, as the sales table keeps them."""
+    return first_purchases(events, _FIELDS).withColumn("newer", -F.col("seq")).select(*COUNTED.fieldNames())
+
+
+def purchase_orders(events: DataFrame) -> DataFrame:
+    """One row per order: its buyer and session, its lines as they arrived, units and total.
+
+    Purchases without an order id belong to no order.  Buyer and session are those of the first line.
+    """
+    line = ["product_id", "quantity", "price", "total_amount"]
+    bought = first_purchases(events.where(F.col("order_id").isNotNull() | F.col("event_id").isNotNull()),
+                             ["order_id", "user_id", "session_id", "event_timestamp", *line])
+    orders = bought.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min_by(F.struct("user_id", "session_id"), "seq").alias("buyer"),
+        F.min(to_millis("event_timestamp")).alias("ordered_at"),
+        F.array_sort(F.collect_list(F.struct("seq", *line))).alias("numbered"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("order_total"))
+    lines = F.transform("numbered", lambda entry: F.struct(*[entry[name].alias(name) for name in line]))
+    return orders.select("order_id", "buyer.user_id", "buyer.session_id", "ordered_at", lines.alias("lines"), "units", "order_total")
 
 
 def daily_sales(purchases: DataFrame) -> DataFrame:
@@ -65,3 +87,12 @@ SELECT CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS sale_date, product_ca
 FROM ({COUNTED_PURCHASES_SQL})
 GROUP BY ALL
 """
+
+PURCHASE_ORDERS_SQL = f"""
+SELECT order_id, first(user_id ORDER BY seq) AS user_id, first(session_id ORDER BY seq) AS session_id,
+       min(date_trunc('millisecond', event_timestamp)) AS ordered_at,
+       list(struct_pack(product_id, quantity, price, total_amount) ORDER BY seq) AS lines,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, coalesce(sum(total_amount), 0.0) AS order_total
+FROM ({COUNTED_PURCHASES_SQL}) WHERE order_id IS NOT NULL
+GROUP BY order_id
+"""

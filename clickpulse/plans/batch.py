@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import behaviour, clock, diagnostics, lateness, latest, quality, reports, rollups, sales
+from clickpulse.operators import (audience, behaviour, catalog, clock, diagnostics, lateness, latest, quality, reports,
+                                  rollups, sales)
 from clickpulse.plans import jobs
 from clickpulse.session import job_dir
 from clickpulse.sources import encode, event_log, records, tables
@@ -163,6 +164,26 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.products_bought_together(tables.raw_events(spark, data_dir))
 
 
+def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order table: buyer, lines and total of every order."""
+    return jobs.write_table(sales.purchase_orders(tables.raw_events(spark, data_dir)), job_dir(spark, "orders"), spark)
+
+
+def product_catalog_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the events into the dated product catalogue; the same ``root`` goes on with its catalogue."""
+    return catalog.load_catalog(spark, tables.raw_events(spark, data_dir), root or job_dir(spark, "catalog"))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per day, and over the 7 and 30 days that end with it."""
+    return audience.rolling_active_users(tables.raw_events(spark, data_dir))
+
+
+def audience_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, buyers and revenue by device, system, browser and place, with all subtotals."""
+    return audience.audience_breakdown(tables.raw_events(spark, data_dir))
+
+
 # --- publishing the rollups ---------------------------------------------------------------
 
 def _publish(spark: SparkSession, encoded: DataFrame, name: str) -> DataFrame:

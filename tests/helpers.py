@@ -50,6 +50,11 @@ def rows_of(df, order=None):
     return pdf
 
 
+def _plain(entry):
+    """A struct inside an array as a tuple of its values."""
+    return tuple(entry.values()) if isinstance(entry, dict) else tuple(entry) if isinstance(entry, tuple) else entry
+
+
 def normalise(df: pd.DataFrame) -> pd.DataFrame:
     """Comparable frames: UTC-naive microsecond times, tuples for arrays, rounded floats, sorted rows."""
     df = df.copy()
@@ -64,7 +69,7 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
             if isinstance(first, dt.date) and not isinstance(first, dt.datetime):
                 df[c] = pd.to_datetime(col).astype("datetime64[us]")
             elif hasattr(first, "__len__") and not isinstance(first, str):
-                df[c] = col.map(lambda v: None if v is None else tuple(v))
+                df[c] = col.map(lambda v: None if v is None else tuple(map(_plain, v)))
         elif pd.api.types.is_float_dtype(col):
             df[c] = col.round(6)
     df = df.astype(object).where(df.notna(), None)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickpulse.operators import behaviour, reports, rollups, sales
+from clickpulse.operators import audience, behaviour, catalog, reports, rollups, sales
 from clickpulse.plans import batch
 from clickpulse.sources import event_log, records, tables
 from tests.conftest import duck_for
@@ -46,6 +46,10 @@ CASES = [
     (behaviour.REVENUE_BY_REFERRER_SQL, batch.revenue_by_referrer),
     (behaviour.USER_RETENTION_SQL, batch.user_retention),
     (behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL, batch.products_bought_together),
+    (sales.PURCHASE_ORDERS_SQL, batch.purchase_orders),
+    (catalog.PRODUCT_CATALOG_HISTORY_SQL, batch.product_catalog_history),
+    (audience.ROLLING_ACTIVE_USERS_SQL, batch.rolling_active_users),
+    (audience.AUDIENCE_BREAKDOWN_SQL, batch.audience_breakdown),
 ]
 
 
