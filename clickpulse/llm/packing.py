@@ -37,9 +37,9 @@ class WordTokenizer:
     word once and not each text.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = REMEMBERED) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.word = lru_cache(REMEMBERED)(self._word)
+        self.word = lru_cache(remembered)(self._word)
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.normalize, self.tokenize = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
         self.western = {point: self.byte_level.pre_tokenize_str(chr(point))[0][0] for point in range(0x80, WESTERN_END)}
@@ -75,8 +75,8 @@ class WordTokenizer:
 
 
 @lru_cache(2)
-def load(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def load(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
+    return WordTokenizer(path, remembered)
 
 
 class OpenSequences:
@@ -130,17 +130,18 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 
 
 def pack_documents(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id", size: int = 2048,
-                   end_id: int = 1) -> DataFrame:
+                   end_id: int = 1, remembered: int = REMEMBERED) -> DataFrame:
     """Pieces of ``docs`` in sequences of at most ``size`` tokens, one row for each piece.
 
     Every row of ``docs`` gives its text's ids by the tokenizer in ``path``, then
     ``end_id``; a null or empty text gives ``end_id`` alone.  Returns ``key``,
     ``start`` (ids of the document before the piece), ``length``, ``ids`` (little-
     endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and
-    ``offset``, where the piece starts in its sequence.
+    ``offset``, where the piece starts in its sequence.  Fewer ``remembered`` words take
+    less memory and more time, and give the same ids.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, end = load(path), end_id.to_bytes(4, "little")
+        coder, end = load(path, remembered), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for name, words in zip(batch["key"], batch["text"], strict=True):

@@ -186,6 +186,9 @@ def test_packing_keeps_every_token_once(docs):
     assert pieces["length"].sum() == pieces.drop_duplicates(["doc_id", "doc_tokens"])["doc_tokens"].sum() + pieces[pieces.doc_id == 3]["doc_tokens"].iloc[0]
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all() and sequence["length"].sum() <= 64
+    forgetful = packing.pack_documents(docs, path, size=64, remembered=1).toPandas()
+    cut, again = (sorted(zip(found.doc_id.fillna(-1), found.start, found.ids)) for found in (pieces, forgetful))
+    assert cut == again
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
